@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripstar.functions.temporal import parse_trip_ts
-from tripstar.functions.wkt import MAX_FIELD_CHARS, in_lat_range, in_lon_range, point_coordinates
+from tripstar.functions.wkt import MAX_FIELD_CHARS, point_coordinates, point_valid
 
 # The five text fields of a landed trip row, in file order.
 RAW_FIELDS = ["region", "origin_coord", "destination_coord", "datetime", "datasource"]
@@ -40,7 +40,7 @@ def field_failure(field: str) -> Column:
     elif field in POINT_FIELDS:
         lon, lat = point_coordinates(text)
         failure = failure.when(lon.isNull(), F.lit("not a POINT (x y) text")).when(
-            ~(in_lon_range(lon) & in_lat_range(lat)), F.lit("coordinate out of range")
+            ~point_valid(text), F.lit("coordinate out of range")
         )
     return failure
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.temporal import parse_trip_ts
 from tripstar.functions.validation import RAW_FIELDS, field_failure, reject_reason
-from tripstar.functions.wkt import MAX_FIELD_CHARS, in_lat_range, in_lon_range, point_coordinates
+from tripstar.functions.wkt import MAX_FIELD_CHARS, point_coordinates, point_lat, point_lon, point_valid
 
 # Columns of a validated trip, in order.
 TRIP_COLUMNS = [
@@ -40,6 +40,33 @@ def _present(field: str):
     return text.isNotNull() & (text != "") & (F.length(text) <= MAX_FIELD_CHARS)
 
 
+def valid_row():
+    """True for a raw row that passes every rule; never null. Each point is
+    checked by one boolean expression, so a filter on this predicate runs one
+    pattern match per text."""
+    return F.coalesce(
+        _present("region")
+        & _present("datasource")
+        & parse_trip_ts(F.col("datetime")).isNotNull()
+        & point_valid(F.col("origin_coord"))
+        & point_valid(F.col("destination_coord")),
+        F.lit(False),
+    )
+
+
+def typed_columns() -> dict:
+    """Typed time and coordinates of a row already known to be valid: plain
+    casts, no pattern matching."""
+    origin, dest = F.col("origin_coord"), F.col("destination_coord")
+    return {
+        "trip_ts": F.col("datetime").try_cast("timestamp_ntz"),
+        "origin_lon": point_lon(origin),
+        "origin_lat": point_lat(origin),
+        "dest_lon": point_lon(dest),
+        "dest_lat": point_lat(dest),
+    }
+
+
 def parsed_trip_fields(raw: DataFrame) -> DataFrame:
     """Raw rows plus the typed time and the four coordinates, each null where
     its text does not parse. Origin and destination are parsed independently."""
@@ -56,45 +83,28 @@ def parsed_trip_fields(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_row():
-    """Predicate over ``parsed_trip_fields`` output that is true for valid rows."""
-    return (
-        _present("region")
-        & _present("datasource")
-        & F.col("trip_ts").isNotNull()
-        & F.col("origin_lon").isNotNull()
-        & F.col("dest_lon").isNotNull()
-        & in_lon_range(F.col("origin_lon"))
-        & in_lat_range(F.col("origin_lat"))
-        & in_lon_range(F.col("dest_lon"))
-        & in_lat_range(F.col("dest_lat"))
-    )
-
-
 def conform_trips(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Valid rows typed as trips: ``keep`` columns (default ``file_id``), region
     and datasource unchanged, ``trip_ts`` as ``timestamp_ntz`` and four
     ``decimal(18,15)`` coordinates. Repeated rows stay separate trips."""
     keep = ["file_id"] if keep is None else keep
-    parsed = parsed_trip_fields(raw)
-    return parsed.where(valid_row()).select(*keep, *TRIP_COLUMNS[1:])
+    typed = typed_columns()
+    return raw.where(valid_row()).select(
+        *keep, "region", "datasource", *[typed[c].alias(c) for c in TRIP_COLUMNS[3:]]
+    )
 
 
 def rejected_rows(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Invalid rows with their five original texts (nulls included) and a
     non-empty ``reject_reason`` naming every failing field."""
     keep = ["file_id"] if keep is None else keep
-    parsed = parsed_trip_fields(raw)
-    return (
-        parsed.where(~F.coalesce(valid_row(), F.lit(False)))
-        .select(*keep, *RAW_FIELDS, reject_reason().alias("reject_reason"))
-    )
+    return raw.where(~valid_row()).select(*keep, *RAW_FIELDS, reject_reason().alias("reject_reason"))
 
 
 def classified_rows(raw: DataFrame) -> DataFrame:
     """Raw rows with a boolean ``is_valid``, for counts that need both sides
     from one scan."""
-    return parsed_trip_fields(raw).withColumn("is_valid", F.coalesce(valid_row(), F.lit(False)))
+    return raw.withColumn("is_valid", valid_row())
 
 
 def field_failures(raw: DataFrame, id_col: str = "file_id") -> DataFrame:
