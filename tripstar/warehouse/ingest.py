@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +23,15 @@ from tripstar.warehouse.layout import Warehouse
 STAGING_COLUMNS = ["region", "origin_coord", "destination_coord", "trip_ts", "datasource", "batch_id"]
 
 
-def split_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(staged rows, rejected rows) of raw rows that carry ``batch_id``."""
-    staged = raw.where(valid_row()).withColumn("trip_ts", typed_columns()["trip_ts"]).select(*STAGING_COLUMNS)
-    rejected = raw.where(~valid_row()).select(*RAW_FIELDS, reject_reason().alias("reject_reason"), "batch_id")
+def split_rows(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(staged rows, rejected rows) of raw rows that carry ``batch_id`` and
+    ``is_valid``."""
+    staged = (
+        classified.where("is_valid").withColumn("trip_ts", typed_columns()["trip_ts"]).select(*STAGING_COLUMNS)
+    )
+    rejected = classified.where(~F.col("is_valid")).select(
+        *RAW_FIELDS, reject_reason().alias("reject_reason"), "batch_id"
+    )
     return staged, rejected
 
 
@@ -35,9 +41,15 @@ def ingest(wh: Warehouse, raw: DataFrame, batch_ids: DataFrame) -> DataFrame:
     ingest, also those without rows. Returns the audit rows it appended."""
     started = dt.datetime.now()
     raw = raw_trip_rows(raw).withColumnRenamed("file_id", "batch_id")
-    staged, rejected = split_rows(raw)
-    wh.replace_batches(staged, "staging_trips")
-    wh.replace_batches(rejected, "rejected_trips")
+    # Validate once; both writes read the persisted rows (recomputed from the
+    # source if an executor holding them is lost).
+    classified = raw.withColumn("is_valid", valid_row()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        staged, rejected = split_rows(classified)
+        wh.replace_batches(staged, "staging_trips")
+        wh.replace_batches(rejected, "rejected_trips")
+    finally:
+        classified.unpersist()
     audit = ingest_counts(wh, batch_ids, started).checkpoint(eager=True)
     wh.append(audit, "load_audit")
     return audit

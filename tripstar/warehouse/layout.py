@@ -71,8 +71,10 @@ class Warehouse:
         return self.spark.read.schema(schema_of(name)).parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
+        """Whether the table's folder exists; decided while planning the read
+        (the file listing), without running a job."""
         try:
-            self.spark.read.schema(schema_of(name)).parquet(self.path(name)).limit(0).collect()
+            self.spark.read.schema(schema_of(name)).parquet(self.path(name))
             return True
         except AnalysisException:
             return False
