@@ -12,11 +12,15 @@ Inside means an odd number of crossings and no edge hit. The rule works for
 concave and self-crossing outlines, and reversing or rotating the vertices or
 repeating the first vertex at the end changes nothing.
 
-Coordinates are scaled by 10^15 to integers before the products, so no
-digit is rounded away and the zero test is exact; there is no division. The
-cheap comparisons (envelope, y range of an edge) run on the unscaled
-``decimal(18,15)`` values first and short-circuit the products, which are
-only computed for points in the polygon's envelope.
+The sign of ``cross`` decides everything. It is first computed in double
+precision; with every coordinate below 1000 in magnitude the double result
+is within 1e-8 of the exact value, so whenever its magnitude exceeds
+``FAST_SIGN_MARGIN`` (1e-6) its sign is the exact sign. Only points within
+that margin of an edge's line take the exact path: coordinates scaled by
+10^15 to integers, products in ``decimal(38,0)``, so no digit is rounded away
+and the zero test is exact; there is no division. The cheap comparisons
+(envelope, y range of an edge) run on the unscaled ``decimal(18,15)`` values
+first and short-circuit the rest.
 
 Two forms are provided: ``strictly_inside`` unrolls a polygon given as a
 parameter into one codegen-friendly Column; ``edges_column`` and
@@ -36,6 +40,9 @@ SCALE_DIGITS = 15
 _SCALE = Decimal(10) ** SCALE_DIGITS
 _QUANTUM = Decimal(1).scaleb(-SCALE_DIGITS)
 
+# Above this magnitude the double-precision cross product has the exact sign.
+FAST_SIGN_MARGIN = 1e-6
+
 # Cell size for the candidate join of trips to stored areas: 10 cells per degree.
 AREA_CELLS_PER_DEGREE = 10
 
@@ -72,6 +79,12 @@ def _dlit(value: Decimal) -> Column:
     return F.lit(value)
 
 
+def _sign(fast: Column, exact) -> Column:
+    """Sign of a cross product: from the double ``fast`` value when it is
+    clearly away from zero, else from ``exact()`` (built only then)."""
+    return F.when(F.abs(fast) > F.lit(FAST_SIGN_MARGIN), F.signum(fast)).otherwise(F.signum(exact()))
+
+
 def strictly_inside(px: Column, py: Column, vertices: Iterable[Sequence]) -> Column:
     """True when (px, py) lies strictly inside the polygon given as a parameter.
 
@@ -83,6 +96,7 @@ def strictly_inside(px: Column, py: Column, vertices: Iterable[Sequence]) -> Col
     envelope = px.between(_dlit(min(xs)), _dlit(max(xs))) & py.between(_dlit(min(ys)), _dlit(max(ys)))
 
     pxs, pys = _scaled(px), _scaled(py)
+    pxd, pyd = px.cast("double"), py.cast("double")
     crossings = []
     on_edges = []
     n = len(verts)
@@ -91,15 +105,20 @@ def strictly_inside(px: Column, py: Column, vertices: Iterable[Sequence]) -> Col
         dx = int((bx - ax) * _SCALE)
         dy = int((by - ay) * _SCALE)
         axs, ays = int(ax * _SCALE), int(ay * _SCALE)
-        cross = _dlit(Decimal(dx)) * (pys - _dlit(Decimal(ays))) - _dlit(Decimal(dy)) * (pxs - _dlit(Decimal(axs)))
+
+        def exact(dx=dx, dy=dy, axs=axs, ays=ays):
+            return _dlit(Decimal(dx)) * (pys - _dlit(Decimal(ays))) - _dlit(Decimal(dy)) * (pxs - _dlit(Decimal(axs)))
+
+        fast = F.lit(float(bx - ax)) * (pyd - F.lit(float(ay))) - F.lit(float(by - ay)) * (pxd - F.lit(float(ax)))
+        sign = _sign(fast, exact)
         if dy > 0:
-            crossings.append((py >= _dlit(ay)) & (py < _dlit(by)) & (cross > 0))
+            crossings.append((py >= _dlit(ay)) & (py < _dlit(by)) & (sign > 0))
         elif dy < 0:
-            crossings.append((py >= _dlit(by)) & (py < _dlit(ay)) & (cross < 0))
+            crossings.append((py >= _dlit(by)) & (py < _dlit(ay)) & (sign < 0))
         on_edges.append(
             px.between(_dlit(min(ax, bx)), _dlit(max(ax, bx)))
             & py.between(_dlit(min(ay, by)), _dlit(max(ay, by)))
-            & (cross == 0)
+            & (sign == 0)
         )
     if crossings:
         parity = None
@@ -142,6 +161,8 @@ def edges_column(vertices: Column) -> Column:
             (_scaled(bx) - _scaled(ax)).alias("dx"), (_scaled(by) - _scaled(ay)).alias("dy"),
             F.least(ax, bx).alias("minx"), F.greatest(ax, bx).alias("maxx"),
             F.least(ay, by).alias("miny"), F.greatest(ay, by).alias("maxy"),
+            ax.cast("double").alias("axd"), ay.cast("double").alias("ayd"),
+            (bx.cast("double") - ax.cast("double")).alias("dxd"), (by.cast("double") - ay.cast("double")).alias("dyd"),
         )
 
     return F.transform(F.sequence(F.lit(0), n - 1), edge)
@@ -151,19 +172,21 @@ def strictly_inside_edges(px: Column, py: Column, edges: Column) -> Column:
     """The even-odd test of ``strictly_inside`` against an edge array column
     made by ``edges_column``. The caller checks the envelope first."""
     pxs, pys = _scaled(px), _scaled(py)
+    pxd, pyd = px.cast("double"), py.cast("double")
 
-    def cross(e):
-        return e["dx"] * (pys - e["ays"]) - e["dy"] * (pxs - e["axs"])
+    def sign(e):
+        fast = e["dxd"] * (pyd - e["ayd"]) - e["dyd"] * (pxd - e["axd"])
+        return _sign(fast, lambda: e["dx"] * (pys - e["ays"]) - e["dy"] * (pxs - e["axs"]))
 
     def crosses(e):
-        up = (e["dy"] > 0) & (py >= e["ay"]) & (py < e["by"]) & (cross(e) > 0)
-        down = (e["dy"] < 0) & (py >= e["by"]) & (py < e["ay"]) & (cross(e) < 0)
+        up = (e["dy"] > 0) & (py >= e["ay"]) & (py < e["by"]) & (sign(e) > 0)
+        down = (e["dy"] < 0) & (py >= e["by"]) & (py < e["ay"]) & (sign(e) < 0)
         return up | down
 
     count = F.aggregate(edges, F.lit(0), lambda acc, e: acc + F.when(crosses(e), 1).otherwise(0))
 
     def hits(e):
-        return px.between(e["minx"], e["maxx"]) & py.between(e["miny"], e["maxy"]) & (cross(e) == 0)
+        return px.between(e["minx"], e["maxx"]) & py.between(e["miny"], e["maxy"]) & (sign(e) == 0)
 
     return ((count % 2) == 1) & ~F.exists(edges, hits)
 

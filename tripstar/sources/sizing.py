@@ -19,3 +19,15 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if row_count_at_most(df, max_rows) else df
 
+
+
+def spread_if_coarse(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-spread ``df`` over the cluster's cores when it has fewer
+    partitions than that (an input stored as one large row group, say), ahead
+    of expensive per-row work that is not pushed below the exchange, such as
+    a join followed by polygon tests. Input split at least that finely, as
+    every large input is, comes back unchanged with no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *cols)
