@@ -27,6 +27,8 @@ def spread_if_coarse(df: DataFrame, *cols: str) -> DataFrame:
     of expensive per-row work that is not pushed below the exchange, such as
     a join followed by polygon tests. Input split at least that finely, as
     every large input is, comes back unchanged with no shuffle."""
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,9 +96,15 @@ def _load_groups(wh: Warehouse, trips: DataFrame) -> DataFrame:
 
 def _batch_bases(wh: Warehouse, counts: dict[int, int]) -> dict[int, int]:
     """Key base of each batch: its earlier range when it was loaded before
-    with the same row count, otherwise a fresh range after every used id."""
-    ranges = {r["batch_id"]: (r["first_trip_id"], r["row_count"]) for r in wh.table("fact_batches").collect()}
-    next_free = max([first + n - 1 for first, n in ranges.values()], default=0) + 1
+    with the same row count, otherwise a fresh range after every used id.
+    Only the ranges of the batches in this load and one maximum are read."""
+    known = wh.table("fact_batches")
+    ranges = {
+        r["batch_id"]: (r["first_trip_id"], r["row_count"])
+        for r in known.where(F.col("batch_id").isin(list(counts))).collect()
+    }
+    last_used = known.agg(F.max(F.col("first_trip_id") + F.col("row_count") - 1)).first()[0]
+    next_free = (last_used or 0) + 1
     bases = {}
     for batch_id in sorted(counts):
         n = counts[batch_id]
@@ -168,7 +175,15 @@ def load(wh: Warehouse, batch_ids: list[int] | None = None, stop_after: str | No
         batches = sorted(set(batches) | set(batch_ids))
     if not batches:
         return []
-    trips = staged_trips(staging.where(F.col("batch_id").isin(batches)))
+    # Parsed once for the four steps; recomputed from staging if lost.
+    trips = staged_trips(staging.where(F.col("batch_id").isin(batches))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _load_steps(wh, trips, batches, stop_after, started)
+    finally:
+        trips.unpersist()
+
+
+def _load_steps(wh: Warehouse, trips: DataFrame, batches: list[int], stop_after: str | None, started) -> list[int]:
     added: dict[str, DataFrame] = {}
     added["new_regions"] = _load_names(wh, trips, "region", "region", "region_id")
     if stop_after == "regions":
