@@ -67,8 +67,12 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/{name}"
 
     def table(self, name: str) -> DataFrame:
-        """The stored table, read with its fixed schema (fresh file listing)."""
-        return self.spark.read.schema(schema_of(name)).parquet(self.path(name))
+        """The stored table, read with its fixed schema (fresh file listing).
+        A table that was never written reads as empty."""
+        try:
+            return self.spark.read.schema(schema_of(name)).parquet(self.path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema_of(name))
 
     def exists(self, name: str) -> bool:
         """Whether the table's folder exists; decided while planning the read
@@ -80,10 +84,8 @@ class Warehouse:
             return False
 
     def create(self) -> "Warehouse":
-        """Create every missing table empty, keeping existing ones."""
-        for name in TABLES:
-            if not self.exists(name):
-                self._write(self.spark.createDataFrame([], schema_of(name)), name, "append")
+        """Open the warehouse. Tables are created by their first write; until
+        then they read as empty with their fixed schema."""
         return self
 
     def _write(self, df: DataFrame, name: str, mode: str) -> None:
@@ -112,8 +114,17 @@ class Warehouse:
 
     def clear_batches(self, name: str, batch_ids: list[int]) -> None:
         """Empty the given batch partitions, keeping the table and its other
-        batches, through a static partition overwrite with no rows."""
+        batches. When no other batch holds rows (the usual case once a load
+        has drained staging) the table is overwritten empty in one job;
+        otherwise each batch gets a static partition overwrite with no rows.
+        Assumes a single writer, as the loads do."""
         partition = TABLES[name][1]
+        if not self.exists(name) or not batch_ids:
+            return
+        others = self.table(name).where(~F.col(partition).isin([int(b) for b in batch_ids]))
+        if others.limit(1).count() == 0:
+            self._write(self.spark.createDataFrame([], schema_of(name)), name, "overwrite")
+            return
         columns = [f for f in schema_of(name).fields if f.name != partition]
         alias = f"tripstar_{name}_{uuid.uuid4().hex[:12]}"
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_of(name).fields)
@@ -138,7 +149,7 @@ class Warehouse:
 def seed_dimensions(wh: Warehouse, regions: DataFrame, datasources: DataFrame, groups: DataFrame) -> None:
     """Start an empty warehouse from existing dimension tables."""
     for df, name in ((regions, "dim_region"), (datasources, "dim_datasource"), (groups, "dim_trip_group")):
-        if wh.table(name).limit(1).count() == 0:
+        if not wh.exists(name):
             wh.append(df, name)
 
 
