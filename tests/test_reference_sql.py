@@ -5,6 +5,7 @@ running that SQL over the same tables."""
 from __future__ import annotations
 
 import importlib
+import os
 import pkgutil
 
 import pytest
@@ -25,10 +26,14 @@ def _pairs():
     return found
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", _pairs())
-def test_job_matches_reference_sql(spark, sf_mid, job, sql):
-    con = duck(sf_mid)
-    df = job(spark, sf_mid)
+def test_job_matches_reference_sql(spark, data_root, tables, job, sql):
+    """sf0.01 is a regular table set; odd holds nulls, repeated rows and
+    repeated keys."""
+    folder = os.path.join(data_root, tables)
+    con = duck(folder)
+    df = job(spark, folder)
     expected = rows_of_sql(con, sql)
     actual = rows_of_spark(df)
     assert_same_rows(actual, expected)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripstar.operators import aggregates, rankings, reports
+from tripstar.plans import trip_queries
 from tripstar.session import new_scratch_dir
 from tripstar.sources.tables import read_table
 from tripstar.warehouse.ingest import ingest
@@ -207,3 +209,32 @@ def staging_schema_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
         "position int, column_name string, data_type string",
     )
 
+
+
+# --- reports and questions answered from the loaded warehouse ------------------------
+# The same answers as the jobs over validated rows, read from the fact table
+# joined to its dimensions, as a reporting user of the warehouse reads them.
+
+
+def weekly_region_report_from_facts(spark: SparkSession, tables_dir: str, regions="all") -> DataFrame:
+    """Weekly region report over the loaded facts."""
+    return reports.weekly_by_region(fact_view(loaded_warehouse(spark, tables_dir)), regions)
+
+
+WEEKLY_REGION_REPORT_FROM_FACTS_SQL = trip_queries.WEEKLY_REGION_REPORT_SQL
+
+
+def latest_datasource_in_top_regions_from_facts(spark: SparkSession, tables_dir: str, k: int = 2) -> DataFrame:
+    """Datasource of the latest fact within the k regions with the most facts."""
+    return rankings.latest_datasource_in_top_regions(fact_view(loaded_warehouse(spark, tables_dir)), k)
+
+
+LATEST_DATASOURCE_IN_TOP_REGIONS_FROM_FACTS_SQL = trip_queries.LATEST_DATASOURCE_IN_TOP_REGIONS_SQL
+
+
+def regions_for_datasource_from_facts(spark: SparkSession, tables_dir: str, name: str = "cheap_mobile") -> DataFrame:
+    """Distinct regions of the facts recorded by one datasource."""
+    return aggregates.regions_for_datasource(fact_view(loaded_warehouse(spark, tables_dir)), name)
+
+
+REGIONS_FOR_DATASOURCE_FROM_FACTS_SQL = trip_queries.REGIONS_FOR_DATASOURCE_SQL

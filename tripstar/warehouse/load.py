@@ -116,10 +116,16 @@ def _batch_bases(wh: Warehouse, counts: dict[int, int]) -> dict[int, int]:
     return bases
 
 
+def _one_key(dim: DataFrame, key: str, names: list[str]) -> DataFrame:
+    """One key per member (the least), so a stored dimension that repeats a
+    name can never turn one staged row into two facts."""
+    return broadcast_if_small(dim.groupBy(*names).agg(F.min(key).alias(key)), MAX_BROADCAST_DIMENSION)
+
+
 def _load_facts(wh: Warehouse, trips: DataFrame) -> DataFrame:
-    regions = broadcast_if_small(wh.table("dim_region"), MAX_BROADCAST_DIMENSION)
-    datasources = broadcast_if_small(wh.table("dim_datasource"), MAX_BROADCAST_DIMENSION)
-    groups = broadcast_if_small(wh.table("dim_trip_group"), MAX_BROADCAST_DIMENSION)
+    regions = _one_key(wh.table("dim_region"), "region_id", ["region"])
+    datasources = _one_key(wh.table("dim_datasource"), "datasource_id", ["datasource"])
+    groups = _one_key(wh.table("dim_trip_group"), "trip_group_id", GROUP_KEY)
     keyed = trips.join(regions, "region").join(datasources, "datasource").join(groups, GROUP_KEY)
     facts = keyed.select(*FACT_ORDER)
     ranked = assign_keys(facts, "_rank", FACT_ORDER, 0)
