@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.temporal import parse_trip_ts
 from tripstar.functions.validation import RAW_FIELDS, field_failure, reject_reason
-from tripstar.functions.wkt import MAX_FIELD_CHARS, point_coordinates, point_lat, point_lon, point_valid
+from tripstar.functions.wkt import MAX_FIELD_CHARS, point_lat, point_lon, point_valid
 
 # Columns of a validated trip, in order.
 TRIP_COLUMNS = [
@@ -67,22 +67,6 @@ def typed_columns() -> dict:
     }
 
 
-def parsed_trip_fields(raw: DataFrame) -> DataFrame:
-    """Raw rows plus the typed time and the four coordinates, each null where
-    its text does not parse. Origin and destination are parsed independently."""
-    origin_lon, origin_lat = point_coordinates(F.col("origin_coord"))
-    dest_lon, dest_lat = point_coordinates(F.col("destination_coord"))
-    return raw.withColumns(
-        {
-            "trip_ts": parse_trip_ts(F.col("datetime")),
-            "origin_lon": origin_lon,
-            "origin_lat": origin_lat,
-            "dest_lon": dest_lon,
-            "dest_lat": dest_lat,
-        }
-    )
-
-
 def conform_trips(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Valid rows typed as trips: ``keep`` columns (default ``file_id``), region
     and datasource unchanged, ``trip_ts`` as ``timestamp_ntz`` and four

@@ -151,7 +151,3 @@ def seed_dimensions(wh: Warehouse, regions: DataFrame, datasources: DataFrame, g
     for df, name in ((regions, "dim_region"), (datasources, "dim_datasource"), (groups, "dim_trip_group")):
         if not wh.exists(name):
             wh.append(df, name)
-
-
-def now() -> F.Column:
-    return F.current_timestamp()
