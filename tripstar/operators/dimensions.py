@@ -65,10 +65,15 @@ def max_key(dim: DataFrame, key_col: str) -> int:
 
 def assign_keys(new: DataFrame, key_col: str, order_by: list[Column | str], start_after: int) -> DataFrame:
     """Number ``new`` rows ``start_after + 1, start_after + 2, ...`` in the given
-    order. Rows that tie in the order get distinct keys in an unspecified order."""
+    order. Rows that tie in the order get distinct keys in an unspecified order.
+
+    A per-row id is the last sort key, so even a large group of identical rows
+    is split across range partitions instead of landing in one task; tied
+    rows are interchangeable, so which of them gets which key is immaterial."""
     spark = new.sparkSession
     checkpoint_root(spark)
-    numbered = new.orderBy(*order_by).withColumn("_row_id", F.monotonically_increasing_id())
+    tied = new.withColumn("_tie", F.monotonically_increasing_id())
+    numbered = tied.orderBy(*order_by, "_tie").drop("_tie").withColumn("_row_id", F.monotonically_increasing_id())
     numbered = numbered.withColumn("_part", F.shiftright("_row_id", _PARTITION_BITS)).checkpoint(eager=True)
     sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
