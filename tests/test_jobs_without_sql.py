@@ -85,3 +85,11 @@ def test_staging_schema_probe(spark, sf_small):
     rows = [tuple(r) for r in warehouse_jobs.staging_schema_probe(spark, sf_small).collect()]
     assert rows == [(1, "region", "string"), (2, "origin_coord", "string"), (3, "destination_coord", "string"),
                     (4, "trip_ts", "timestamp_ntz"), (5, "datasource", "string"), (6, "batch_id", "bigint")]
+
+
+def test_spelling_repair_preview_keeps_every_trip(spark, sf_mid):
+    preview = quality_queries.region_spelling_repair_preview(spark, sf_mid)
+    folding = quality_queries.region_name_folding(spark, sf_mid)
+    assert preview.agg(F.sum("qty_trips")).first()[0] == folding.agg(F.sum("qty_trips")).first()[0]
+    assert preview.agg(F.sum("n_spellings")).first()[0] == folding.count()
+    assert preview.select("canonical").distinct().count() == preview.count()

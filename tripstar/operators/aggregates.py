@@ -94,3 +94,24 @@ def weekly_cell_flows(trips: DataFrame) -> DataFrame:
     return cells.groupBy(
         "week_start", "trip_week", "origin_cell_lon", "origin_cell_lat", "dest_cell_lon", "dest_cell_lat"
     ).agg(n_rows().alias("qty_trips"))
+
+
+def trip_group_weekly_trend(trips: DataFrame) -> DataFrame:
+    """Trips per trip group and ISO week, with the same group's count in the
+    calendar week before (0 when it had none) and the change. The previous
+    week is found by an equi-join on (group, Monday - 7 days), not by a
+    window, so a group's weeks never have to meet in one task."""
+    weekly = (
+        with_trip_week(with_trip_group(trips))
+        .groupBy(*GROUP_KEY, "week_start", "trip_week")
+        .agg(n_rows().alias("qty_trips"))
+    )
+    before = weekly.select(
+        *GROUP_KEY, F.date_add("week_start", 7).alias("week_start"), F.col("qty_trips").alias("prev_qty_trips")
+    )
+    return (
+        weekly.join(before, [*GROUP_KEY, "week_start"], "left")
+        .fillna(0, ["prev_qty_trips"])
+        .withColumn("change", F.col("qty_trips") - F.col("prev_qty_trips"))
+        .select(*GROUP_KEY, "week_start", "trip_week", "qty_trips", "prev_qty_trips", "change")
+    )

@@ -109,3 +109,9 @@ GROUP BY s.file_id, s.base_name, s.row_count
 
 def region_name_folding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.region_name_folding(load_trips(spark, tables_dir), read_table(spark, tables_dir, "region_dim"))
+
+
+def region_spelling_repair_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.region_spelling_repair_preview(
+        load_trips(spark, tables_dir), read_table(spark, tables_dir, "region_dim")
+    )

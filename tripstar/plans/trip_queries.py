@@ -315,6 +315,25 @@ DAILY_TRIPS_BY_REGION_SQL = with_trips(
 )
 
 
+def trip_group_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aggregates.trip_group_weekly_trend(load_trips(spark, tables_dir))
+
+
+TRIP_GROUP_WEEKLY_TREND_SQL = with_trips(
+    """, weekly AS (
+         SELECT origin_cell_lon, origin_cell_lat, dest_cell_lon, dest_cell_lat, time_of_day, week_start, trip_week,
+                count(*) AS qty_trips
+         FROM grouped_trips GROUP BY ALL)
+       SELECT w.origin_cell_lon, w.origin_cell_lat, w.dest_cell_lon, w.dest_cell_lat, w.time_of_day, w.week_start,
+              w.trip_week, w.qty_trips, coalesce(p.qty_trips, 0) AS prev_qty_trips,
+              w.qty_trips - coalesce(p.qty_trips, 0) AS change
+       FROM weekly w LEFT JOIN weekly p
+         ON p.origin_cell_lon = w.origin_cell_lon AND p.origin_cell_lat = w.origin_cell_lat
+        AND p.dest_cell_lon = w.dest_cell_lon AND p.dest_cell_lat = w.dest_cell_lat
+        AND p.time_of_day = w.time_of_day AND p.week_start = CAST(w.week_start - 7 AS DATE)"""
+)
+
+
 # --- weekly reports -------------------------------------------------------------------
 
 
