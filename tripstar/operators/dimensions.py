@@ -15,7 +15,6 @@ same partitions. The keys equal a global ``row_number`` in that order.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.grid import GROUP_KEY
@@ -64,26 +63,37 @@ def max_key(dim: DataFrame, key_col: str) -> int:
 
 
 def assign_keys(new: DataFrame, key_col: str, order_by: list[Column | str], start_after: int) -> DataFrame:
+    """``keyed_rows`` without the row count."""
+    return keyed_rows(new, key_col, order_by, start_after)[0]
+
+
+def keyed_rows(new: DataFrame, key_col: str, order_by: list[Column | str], start_after: int) -> tuple[DataFrame, int]:
     """Number ``new`` rows ``start_after + 1, start_after + 2, ...`` in the given
     order. Rows that tie in the order get distinct keys in an unspecified order.
 
     A per-row id is the last sort key, so even a large group of identical rows
     is split across range partitions instead of landing in one task; tied
-    rows are interchangeable, so which of them gets which key is immaterial."""
+    rows are interchangeable, so which of them gets which key is immaterial.
+    Only the partition sizes (one row per partition) reach the driver.
+    Returns the keyed rows and their number."""
     spark = new.sparkSession
     checkpoint_root(spark)
     tied = new.withColumn("_tie", F.monotonically_increasing_id())
     numbered = tied.orderBy(*order_by, "_tie").drop("_tie").withColumn("_row_id", F.monotonically_increasing_id())
     numbered = numbered.withColumn("_part", F.shiftright("_row_id", _PARTITION_BITS)).checkpoint(eager=True)
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    sizes = sorted(tuple(r) for r in numbered.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    offsets, before = [], 0
+    for part, n in sizes:
+        offsets.append((part, before))
+        before += n
+    offset_df = spark.createDataFrame(offsets, "_part bigint, _offset bigint")
     local = F.col("_row_id") - F.shiftleft(F.col("_part"), _PARTITION_BITS)
-    return (
-        numbered.join(F.broadcast(offsets), "_part")
+    keyed = (
+        numbered.join(F.broadcast(offset_df), "_part")
         .withColumn(key_col, F.lit(start_after).cast("bigint") + F.col("_offset") + local + 1)
         .drop("_row_id", "_part", "_offset")
     )
+    return keyed, before
 
 
 def assign_group_keys(trips: DataFrame, dim: DataFrame) -> DataFrame:

@@ -35,8 +35,9 @@ TABLES: dict[str, tuple[str, str | None]] = {
         "batch_id bigint",
         "batch_id",
     ),
-    # Key range given to each loaded batch, so a reloaded batch keeps its trip ids.
-    "fact_batches": ("batch_id bigint, first_trip_id bigint, row_count bigint", None),
+    # Key range given to each batch load (append-only; the latest row of a
+    # batch is its current range), so a reloaded batch keeps its trip ids.
+    "fact_batches": ("batch_id bigint, first_trip_id bigint, row_count bigint, loaded_at timestamp", None),
     # Which batch first brought each dimension member.
     "member_log": ("dimension string, member string, member_id bigint, batch_id bigint", None),
     "load_audit": (
@@ -140,10 +141,6 @@ class Warehouse:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {alias}")
 
-    def overwrite_small(self, df: DataFrame, name: str) -> None:
-        """Rewrite an unpartitioned bookkeeping table from a DataFrame that may
-        read it: the rows are materialised by a checkpoint first."""
-        self._write(df.checkpoint(eager=True), name, "overwrite")
 
 
 def seed_dimensions(wh: Warehouse, regions: DataFrame, datasources: DataFrame, groups: DataFrame) -> None:

@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.grid import GROUP_KEY, cell_text
 from tripstar.functions.wkt import point_lat, point_lon
-from tripstar.operators.dimensions import MAX_BROADCAST_DIMENSION, assign_keys, max_key
+from tripstar.operators.dimensions import keyed_rows, max_key
 from tripstar.operators.features import with_trip_group
-from tripstar.sources.sizing import broadcast_if_small
 from tripstar.warehouse.layout import Warehouse
 
 STEPS = ("regions", "datasources", "trip_groups", "facts", "audit", "clear")
@@ -67,7 +66,9 @@ def _load_names(wh: Warehouse, trips: DataFrame, dimension: str, name_col: str,
         .agg(F.min("batch_id").alias("batch_id"))
         .join(dim.select(name_col), name_col, "left_anti")
     )
-    keyed = assign_keys(new, key_col, [name_col], max_key(dim, key_col))
+    keyed, added = keyed_rows(new, key_col, [name_col], max_key(dim, key_col))
+    if not added:
+        return keyed
     wh.append(keyed.select(key_col, name_col), dim_table)
     wh.append(
         keyed.select(F.lit(dimension).alias("dimension"), F.col(name_col).alias("member"),
@@ -84,7 +85,9 @@ def _load_groups(wh: Warehouse, trips: DataFrame) -> DataFrame:
         .agg(F.min("batch_id").alias("batch_id"))
         .join(dim.select(*GROUP_KEY), GROUP_KEY, "left_anti")
     )
-    keyed = assign_keys(new, "trip_group_id", GROUP_KEY, max_key(dim, "trip_group_id"))
+    keyed, added = keyed_rows(new, "trip_group_id", GROUP_KEY, max_key(dim, "trip_group_id"))
+    if not added:
+        return keyed
     wh.append(keyed.select("trip_group_id", *GROUP_KEY), "dim_trip_group")
     wh.append(
         keyed.select(F.lit("trip_group").alias("dimension"), group_member_text().alias("member"),
@@ -99,10 +102,10 @@ def _batch_bases(wh: Warehouse, counts: dict[int, int]) -> dict[int, int]:
     with the same row count, otherwise a fresh range after every used id.
     Only the ranges of the batches in this load and one maximum are read."""
     known = wh.table("fact_batches")
-    ranges = {
-        r["batch_id"]: (r["first_trip_id"], r["row_count"])
-        for r in known.where(F.col("batch_id").isin(list(counts))).collect()
-    }
+    latest = known.where(F.col("batch_id").isin(list(counts))).groupBy("batch_id").agg(
+        F.max_by(F.struct("first_trip_id", "row_count"), "loaded_at").alias("r")
+    )
+    ranges = {r["batch_id"]: (r["r"]["first_trip_id"], r["r"]["row_count"]) for r in latest.collect()}
     last_used = known.agg(F.max(F.col("first_trip_id") + F.col("row_count") - 1)).first()[0]
     next_free = (last_used or 0) + 1
     bases = {}
@@ -118,8 +121,10 @@ def _batch_bases(wh: Warehouse, counts: dict[int, int]) -> dict[int, int]:
 
 def _one_key(dim: DataFrame, key: str, names: list[str]) -> DataFrame:
     """One key per member (the least), so a stored dimension that repeats a
-    name can never turn one staged row into two facts."""
-    return broadcast_if_small(dim.groupBy(*names).agg(F.min(key).alias(key)), MAX_BROADCAST_DIMENSION)
+    name can never turn one staged row into two facts. Whether the lookup is
+    broadcast is left to the planner, which sizes the stored dimension from
+    its files (and adaptive execution from the actual shuffle size)."""
+    return dim.groupBy(*names).agg(F.min(key).alias(key))
 
 
 def _load_facts(wh: Warehouse, trips: DataFrame) -> DataFrame:
@@ -128,7 +133,7 @@ def _load_facts(wh: Warehouse, trips: DataFrame) -> DataFrame:
     groups = _one_key(wh.table("dim_trip_group"), "trip_group_id", GROUP_KEY)
     keyed = trips.join(regions, "region").join(datasources, "datasource").join(groups, GROUP_KEY)
     facts = keyed.select(*FACT_ORDER)
-    ranked = assign_keys(facts, "_rank", FACT_ORDER, 0)
+    ranked, _ = keyed_rows(facts, "_rank", FACT_ORDER, 0)
     counts = {r["batch_id"]: r["n"] for r in ranked.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     bases = _batch_bases(wh, counts)
     spark = wh.spark
@@ -141,11 +146,12 @@ def _load_facts(wh: Warehouse, trips: DataFrame) -> DataFrame:
         "trip_id", F.col("base") + F.col("_rank") - F.col("rank_before")
     )
     wh.replace_batches(with_ids, "fact_trips")
-    kept = wh.table("fact_batches").where(~F.col("batch_id").isin(list(counts)))
+    loaded_at = dt.datetime.now()
     new_ranges = spark.createDataFrame(
-        [(b, bases[b] + 1, counts[b]) for b in sorted(counts)], "batch_id bigint, first_trip_id bigint, row_count bigint"
+        [(b, bases[b] + 1, counts[b], loaded_at) for b in sorted(counts)],
+        "batch_id bigint, first_trip_id bigint, row_count bigint, loaded_at timestamp",
     )
-    wh.overwrite_small(kept.unionByName(new_ranges), "fact_batches")
+    wh.append(new_ranges, "fact_batches")
     return spark.createDataFrame([(b, n) for b, n in counts.items()], "batch_id bigint, n bigint")
 
 
@@ -175,10 +181,9 @@ def load(wh: Warehouse, batch_ids: list[int] | None = None, stop_after: str | No
     started = dt.datetime.now()
     staging = wh.table("staging_trips")
     if batch_ids is not None:
-        staging = staging.where(F.col("batch_id").isin(list(batch_ids)))
-    batches = sorted(r["batch_id"] for r in staging.select("batch_id").distinct().collect())
-    if batch_ids is not None:
-        batches = sorted(set(batches) | set(batch_ids))
+        batches = sorted(set(int(b) for b in batch_ids))
+    else:
+        batches = sorted(r["batch_id"] for r in staging.select("batch_id").distinct().collect())
     if not batches:
         return []
     # Parsed once for the four steps; recomputed from staging if lost.
@@ -213,11 +218,12 @@ def _load_steps(wh: Warehouse, trips: DataFrame, batches: list[int], stop_after:
 def fact_view(wh: Warehouse) -> DataFrame:
     """Facts joined to their dimensions: trip_id, region_id, region,
     datasource_id, datasource, trip_group_id, the five group values,
-    trip_ts, the four coordinates and batch_id."""
+    trip_ts, the four coordinates and batch_id. The planner broadcasts a
+    dimension when its files are under the broadcast threshold."""
     facts = wh.table("fact_trips")
-    regions = broadcast_if_small(wh.table("dim_region"), MAX_BROADCAST_DIMENSION)
-    datasources = broadcast_if_small(wh.table("dim_datasource"), MAX_BROADCAST_DIMENSION)
-    groups = broadcast_if_small(wh.table("dim_trip_group"), MAX_BROADCAST_DIMENSION)
+    regions = wh.table("dim_region")
+    datasources = wh.table("dim_datasource")
+    groups = wh.table("dim_trip_group")
     joined = facts.join(regions, "region_id").join(datasources, "datasource_id").join(groups, "trip_group_id")
     return joined.select(
         "trip_id", "region_id", "region", "datasource_id", "datasource", "trip_group_id", *GROUP_KEY,
