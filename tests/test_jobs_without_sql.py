@@ -8,6 +8,7 @@ import os
 import unicodedata
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripstar.operators.conform import conform_trips
@@ -73,12 +74,14 @@ def test_delivery_by_delivery_load_laws(spark, sf_small):
     assert Counter(map(tuple, batch_facts.select(*key).collect())) == Counter(map(tuple, full.select(*key).collect()))
 
 
-def test_staging_matches_facts_and_no_orphans(spark, sf_small):
-    trips = trip_queries.conform_trip_rows(spark, sf_small).groupBy("file_id").count()
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_staging_matches_facts_and_no_orphans(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    trips = trip_queries.conform_trip_rows(spark, folder).groupBy("file_id").count()
     valid = {r[0]: r[1] for r in trips.collect()}
-    for r in warehouse_jobs.staging_fact_reconciliation(spark, sf_small).collect():
+    for r in warehouse_jobs.staging_fact_reconciliation(spark, folder).collect():
         assert r["staged_rows"] == r["fact_rows"] == valid.get(r["batch_id"], 0)
-    assert warehouse_jobs.orphan_fact_keys(spark, sf_small).count() == 0
+    assert warehouse_jobs.orphan_fact_keys(spark, folder).count() == 0
 
 
 def test_staging_schema_probe(spark, sf_small):
