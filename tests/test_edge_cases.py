@@ -158,3 +158,18 @@ def test_no_trips_gives_no_rows(spark):
     empty = conform_trips(raw_rows(spark, [one_trip(region=None)]))
     assert latest_datasource(empty).count() == 0
     assert top_regions(empty).count() == 0
+
+
+def test_optional_collation_folds_case_and_accents(spark):
+    from tripstar.operators.dimensions import new_names
+    from tripstar.operators.filters import region_filter
+
+    names = ["Château-Brune", "chateau-brune", "CHATEAU-BRUNE", "Lyon", " Lyon"]
+    trips = conform_trips(raw_rows(spark, [one_trip(region=n) for n in names]))
+    exact = region_filter(trips, "chateau-brune").count()
+    folded = region_filter(trips, "chateau-brune", collation="UNICODE_CI_AI").count()
+    assert (exact, folded) == (1, 3)
+    dim = spark.createDataFrame([(1, "Chateau-Brune")], "region_id bigint, region string")
+    assert sorted(r[0] for r in new_names(trips, dim, "region").collect()) == sorted(names)
+    folded_new = sorted(r[0] for r in new_names(trips, dim, "region", collation="UNICODE_CI_AI").collect())
+    assert folded_new == [" Lyon", "Lyon"]

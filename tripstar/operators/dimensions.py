@@ -31,10 +31,18 @@ GROUP_ORDER = GROUP_KEY
 _PARTITION_BITS = 33
 
 
-def new_names(trips: DataFrame, dim: DataFrame, name_col: str) -> DataFrame:
-    """Distinct ``name_col`` values of the trips that the dimension lacks
-    (exact comparison)."""
-    return trips.select(name_col).distinct().join(dim.select(name_col), name_col, "left_anti")
+def new_names(trips: DataFrame, dim: DataFrame, name_col: str, collation: str | None = None) -> DataFrame:
+    """Distinct ``name_col`` values of the trips that the dimension lacks.
+
+    Names compare exactly by default. With a ``collation`` such as
+    ``UNICODE_CI_AI`` they compare under it, and of the trip spellings that
+    are equal under it the least one (in binary order) is returned."""
+    if collation is None:
+        return trips.select(name_col).distinct().join(dim.select(name_col), name_col, "left_anti")
+    key = F.collate(F.col(name_col), collation).alias("_key")
+    spellings = trips.groupBy(key).agg(F.min(F.col(name_col).cast("string")).alias(name_col))
+    known = dim.select(key).distinct()
+    return spellings.join(known, "_key", "left_anti").select(name_col)
 
 
 def new_trip_groups(trips: DataFrame, dim: DataFrame) -> DataFrame:
