@@ -65,7 +65,7 @@ def resolve_trip_group_keys(trips: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def max_key(dim: DataFrame, key_col: str) -> int:
-    """Largest key of a dimension, 0 when it is empty (one scalar to the driver)."""
+    """Largest key of a dimension, 0 when it is empty (one scalar to the Spark driver)."""
     value = dim.agg(F.max(key_col)).first()[0]
     return 0 if value is None else int(value)
 
@@ -82,7 +82,7 @@ def keyed_rows(new: DataFrame, key_col: str, order_by: list[Column | str], start
     A per-row id is the last sort key, so even a large group of identical rows
     is split across range partitions instead of landing in one task; tied
     rows are interchangeable, so which of them gets which key is immaterial.
-    Only the partition sizes (one row per partition) reach the driver.
+    Only the partition sizes (one row per partition) reach the Spark driver.
     Returns the keyed rows and their number."""
     spark = new.sparkSession
     checkpoint_root(spark)

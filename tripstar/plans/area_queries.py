@@ -57,7 +57,7 @@ _AREA_TRIPS_SQL = """
   SELECT c.rid, c.polygon_id, e.axs, e.ays, e.bxs, e.bys, c.pxs, c.pys,
          (e.bxs - e.axs) * (c.pys - e.ays) - (e.bys - e.ays) * (c.pxs - e.axs) AS cross_v
   FROM candidates c JOIN edges e USING (polygon_id)
-), verdict AS (
+), tally AS (
   SELECT rid, polygon_id,
     sum(CASE WHEN (ays <= pys AND pys < bys AND cross_v > 0) OR (bys <= pys AND pys < ays AND cross_v < 0)
              THEN 1 ELSE 0 END) % 2 = 1 AS odd,
@@ -65,7 +65,7 @@ _AREA_TRIPS_SQL = """
                         AND pys BETWEEN least(ays, bys) AND greatest(ays, bys)) AS on_edge
   FROM tests GROUP BY rid, polygon_id
 ), area_trips AS (
-  SELECT v.polygon_id, s.* EXCLUDE (rid, pxs, pys) FROM verdict v JOIN scaled s USING (rid)
+  SELECT v.polygon_id, s.* EXCLUDE (rid, pxs, pys) FROM tally v JOIN scaled s USING (rid)
   WHERE v.odd AND NOT v.on_edge
 ), area_weekly AS (
   SELECT polygon_id, trip_week, week_start, week_end, count(*) AS qty_trips, round(count(*) / 7, 2) AS avg_trips

@@ -109,7 +109,7 @@ _DEFAULT_POLYGON_EDGES_SQL = """
   SELECT i, CAST(x1 AS HUGEINT) * 1000000000000000 AS axs, CAST(y1 AS HUGEINT) * 1000000000000000 AS ays,
          CAST(x2 AS HUGEINT) * 1000000000000000 AS bxs, CAST(y2 AS HUGEINT) * 1000000000000000 AS bys
   FROM poly
-), scaled AS (
+), scaled AS MATERIALIZED (
   SELECT row_number() OVER () AS rid, t.*,
          CAST(origin_lon * 1000000000000000 AS HUGEINT) AS pxs, CAST(origin_lat * 1000000000000000 AS HUGEINT) AS pys
   FROM trips t
@@ -117,7 +117,7 @@ _DEFAULT_POLYGON_EDGES_SQL = """
   SELECT s.rid,
     (bxs - axs) * (pys - ays) - (bys - ays) * (pxs - axs) AS cross_v, axs, ays, bxs, bys, pxs, pys
   FROM scaled s, edges
-), verdict AS (
+), tally AS (
   SELECT rid,
     sum(CASE WHEN (ays <= pys AND pys < bys AND cross_v > 0) OR (bys <= pys AND pys < ays AND cross_v < 0)
              THEN 1 ELSE 0 END) % 2 = 1 AS odd,
@@ -125,7 +125,7 @@ _DEFAULT_POLYGON_EDGES_SQL = """
                         AND pys BETWEEN least(ays, bys) AND greatest(ays, bys)) AS on_edge
   FROM tests GROUP BY rid
 ), inside AS (
-  SELECT s.* EXCLUDE (rid, pxs, pys) FROM scaled s JOIN verdict v USING (rid) WHERE v.odd AND NOT v.on_edge
+  SELECT s.* EXCLUDE (rid, pxs, pys) FROM scaled s JOIN tally v USING (rid) WHERE v.odd AND NOT v.on_edge
 )
 """
 

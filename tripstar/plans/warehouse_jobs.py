@@ -78,7 +78,7 @@ def load_trip_group_dimension(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def load_in_arrival_order(spark: SparkSession, tables_dir: str) -> Warehouse:
     """Ingest and load one delivery at a time, by landing time then id. Only
-    the delivery ids go to the driver; each step's rows are read with a
+    the delivery ids go to the Spark driver; each step's rows are read with a
     pushed-down filter on file_id."""
     wh = new_warehouse(spark, tables_dir)
     files = read_table(spark, tables_dir, "trip_files")
