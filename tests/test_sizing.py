@@ -1,0 +1,48 @@
+"""Scale helpers: shuffle sizing from the input volume, spreading of coarse
+inputs only, and broadcasts only under a bounded row count."""
+
+from __future__ import annotations
+
+import math
+
+from tripstar.session import TARGET_PARTITION_BYTES, size_for_input
+from tripstar.sources.sizing import broadcast_if_small, row_count_at_most, spread_if_coarse
+
+KEYS = [
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes",
+    "spark.sql.files.maxPartitionBytes",
+]
+
+
+def test_size_for_input_scales_with_volume(spark):
+    saved = {k: spark.conf.get(k, None) for k in KEYS}
+    try:
+        hundred_gb = 100 * 1024**3
+        n = size_for_input(spark, hundred_gb)
+        assert n == math.ceil(hundred_gb * 4 / TARGET_PARTITION_BYTES)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(n)
+        assert size_for_input(spark, 1024) == spark.sparkContext.defaultParallelism
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def test_spread_only_coarse_inputs(spark):
+    cores = spark.sparkContext.defaultParallelism
+    coarse = spark.range(0, 1000, numPartitions=1)
+    assert spread_if_coarse(coarse, "id").rdd.getNumPartitions() == cores
+    fine = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread_if_coarse(fine, "id") is fine
+
+
+def test_broadcast_needs_a_bounded_count(spark):
+    small = spark.range(10)
+    assert row_count_at_most(small, 10) and not row_count_at_most(small, 9)
+    big = spark.range(100)
+    assert broadcast_if_small(big, 50) is big
