@@ -1,12 +1,12 @@
-"""Scale helpers: shuffle sizing from the input volume, spreading of coarse
-inputs only, and broadcasts only under a bounded row count."""
+"""Scale helpers: shuffle sizing from the input volume and spreading of coarse
+inputs only."""
 
 from __future__ import annotations
 
 import math
 
 from tripstar.session import TARGET_PARTITION_BYTES, size_for_input
-from tripstar.sources.sizing import broadcast_if_small, row_count_at_most, spread_if_coarse
+from tripstar.sources.sizing import spread_if_coarse
 
 KEYS = [
     "spark.sql.shuffle.partitions",
@@ -40,9 +40,3 @@ def test_spread_only_coarse_inputs(spark):
     fine = spark.range(0, 1000, numPartitions=cores * 2)
     assert spread_if_coarse(fine, "id") is fine
 
-
-def test_broadcast_needs_a_bounded_count(spark):
-    small = spark.range(10)
-    assert row_count_at_most(small, 10) and not row_count_at_most(small, 9)
-    big = spark.range(100)
-    assert broadcast_if_small(big, 50) is big

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -31,13 +31,10 @@ def _point(s):
     m = POINT.match(s)
     if not m:
         return None
-    try:
-        x, y = (Decimal(g).quantize(Q, rounding=ROUND_HALF_UP) for g in m.groups())
-    except InvalidOperation:
-        return None
-    if abs(x) >= 1000 or abs(y) >= 1000 or not (-180 <= x <= 180 and -90 <= y <= 90):
+    x, y = map(Decimal, m.groups())
+    if not (-180 <= x <= 180 and -90 <= y <= 90):
         return None
-    return x, y
+    return x.quantize(Q, rounding=ROUND_HALF_UP), y.quantize(Q, rounding=ROUND_HALF_UP)
 
 
 def _time(s):

@@ -50,6 +50,11 @@ def point_lat(text: Column) -> Column:
     return F.substring_index(_inner(text), " ", -1).try_cast(COORD_TYPE)
 
 
+# Holds every digit that a point of at most 50 characters can have, so that a
+# value just out of range is not rounded into it.
+UNROUNDED_TYPE = "decimal(38,35)"
+
+
 def point_shape(text: Column) -> Column:
     """True when the text is a point of at most 50 characters (null for null)."""
     return (F.length(text) <= MAX_FIELD_CHARS) & text.rlike(POINT_PATTERN)
@@ -66,7 +71,8 @@ def in_lat_range(lat: Column) -> Column:
 def point_valid(text: Column) -> Column:
     """The whole point rule as one boolean, never null: the shape, numbers
     that fit the coordinate type, and both values in range."""
-    rule = point_shape(text) & in_lon_range(point_lon(text)) & in_lat_range(point_lat(text))
+    lon, lat = (F.substring_index(_inner(text), " ", end).try_cast(UNROUNDED_TYPE) for end in (1, -1))
+    rule = point_shape(text) & in_lon_range(lon) & in_lat_range(lat)
     return F.coalesce(rule, F.lit(False))
 
 

@@ -24,11 +24,8 @@ from tripstar.functions.polygon import (
 )
 from tripstar.operators.aggregates import n_rows
 from tripstar.operators.reports import WEEK, weekly_counts
-from tripstar.sources.sizing import broadcast_if_small, spread_if_coarse
+from tripstar.sources.sizing import spread_if_coarse
 
-# Largest area-cell and area tables that are broadcast to every task.
-MAX_BROADCAST_AREA_CELLS = 1_000_000
-MAX_BROADCAST_AREAS = 100_000
 
 DEC = "decimal(18,15)"
 
@@ -74,8 +71,8 @@ def trips_in_areas(trips: DataFrame, areas: DataFrame, cells_per_degree: int = A
     the trip's columns plus ``polygon_id``. Areas overlap, so a trip may
     appear for several areas."""
     prepared = prepared_areas(areas)
-    cells = broadcast_if_small(area_cells(prepared, cells_per_degree), MAX_BROADCAST_AREA_CELLS)
-    shapes = broadcast_if_small(prepared, MAX_BROADCAST_AREAS)
+    cells = area_cells(prepared, cells_per_degree)
+    shapes = prepared
     located = spread_if_coarse(trips, "trip_ts", "origin_lon", "origin_lat").withColumns(
         {
             "cell_x": cell_index(F.col("origin_lon"), cells_per_degree),

@@ -20,10 +20,7 @@ from pyspark.sql import functions as F
 from tripstar.functions.grid import GROUP_KEY
 from tripstar.operators.features import trip_groups, with_trip_group
 from tripstar.session import checkpoint_root
-from tripstar.sources.sizing import broadcast_if_small
 
-# Largest dimension broadcast for a key lookup.
-MAX_BROADCAST_DIMENSION = 2_000_000
 
 # Binary order of the group key: cells by value, then the label.
 GROUP_ORDER = GROUP_KEY
@@ -52,15 +49,15 @@ def new_trip_groups(trips: DataFrame, dim: DataFrame) -> DataFrame:
 
 def resolve_dimension_keys(trips: DataFrame, regions: DataFrame, datasources: DataFrame) -> DataFrame:
     """Swap region and datasource names for their keys; unknown names drop out."""
-    r = broadcast_if_small(regions.select("region_id", "region"), MAX_BROADCAST_DIMENSION)
-    d = broadcast_if_small(datasources.select("datasource_id", "datasource"), MAX_BROADCAST_DIMENSION)
+    r = regions.select("region_id", "region")
+    d = datasources.select("datasource_id", "datasource")
     return trips.join(r, "region").join(d, "datasource")
 
 
 def resolve_trip_group_keys(trips: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``trip_group_id`` plus the group values; trips whose group is not in
     the dimension drop out."""
-    g = broadcast_if_small(groups.select("trip_group_id", *GROUP_KEY), MAX_BROADCAST_DIMENSION)
+    g = groups.select("trip_group_id", *GROUP_KEY)
     return with_trip_group(trips).join(g, GROUP_KEY)
 
 

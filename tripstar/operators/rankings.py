@@ -61,9 +61,6 @@ def latest_datasource_in_top_regions(trips: DataFrame, k: int = 2) -> DataFrame:
     pairs = trips.groupBy("region", "datasource").agg(
         n_rows().alias("n"), F.max("trip_ts").alias("last_seen")
     )
-    # One row per (region, datasource): materialised once so the ranking and
-    # the pick below do not scan the trips twice.
-    pairs = pairs.checkpoint(eager=True) if not trips.isStreaming else pairs
     top = rank_regions(pairs.groupBy("region").agg(F.sum("n").alias("qty_trips")), k).select("region")
     return (
         pairs.join(F.broadcast(top), "region", "left_semi")

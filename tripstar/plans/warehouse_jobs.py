@@ -110,7 +110,7 @@ def load_files_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit rows (batch, step, count) of a delivery-by-delivery load."""
     wh = load_in_arrival_order(spark, tables_dir)
-    return wh.table("load_audit").select("batch_id", "step", "row_count")
+    return wh.audit().select("batch_id", "step", "row_count")
 
 
 def _table_counts(wh: Warehouse) -> dict[str, int]:

@@ -1,24 +1,8 @@
-"""Size checks before a broadcast.
-
-A side is broadcast only when a bounded count proves it small: at most
-``max_rows + 1`` rows are read to decide, so the check stays cheap even when
-the side turns out large. Above the bound the side is returned as is and the
-join shuffles (adaptive execution still splits skewed partitions).
-"""
+"""Partitioning of inputs ahead of expensive per-row work."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
-
 
 
 def spread_if_coarse(df: DataFrame, *cols: str) -> DataFrame:

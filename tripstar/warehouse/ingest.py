@@ -4,8 +4,8 @@ Each delivery is one batch (``batch_id`` = its ``file_id``). Valid rows go to
 ``staging_trips`` with their text unchanged and a typed time; invalid rows go
 to ``rejected_trips`` with their five texts and a reason. Both writes replace
 the batch's partition, so ingesting a delivery again never stages it twice.
-The audit gets the rows read and rejected per batch, counted from the
-written partitions.
+A batch of the ingest that no longer has valid or invalid rows loses those of
+its earlier delivery. The audit gets the rows read and rejected per batch.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.validation import RAW_FIELDS, reject_reason
 from tripstar.operators.conform import raw_trip_rows, typed_columns, valid_row
+from tripstar.session import checkpoint_root
 from tripstar.sources.sizing import spread_if_coarse
 from tripstar.warehouse.layout import Warehouse
 
@@ -46,26 +47,29 @@ def ingest(wh: Warehouse, raw: DataFrame, batch_ids: DataFrame) -> DataFrame:
     # Validate once; both writes read the persisted rows (recomputed from the
     # source if an executor holding them is lost).
     classified = raw.withColumn("is_valid", valid_row()).persist(StorageLevel.MEMORY_AND_DISK)
+    batches = batch_ids.select(F.col(batch_ids.columns[0]).cast("bigint").alias("batch_id")).distinct()
+    checkpoint_root(wh.spark)
     try:
+        counts = classified.groupBy("batch_id").agg(F.count("*").alias("read"), F.count_if(~F.col("is_valid")).alias("rejected"))
+        counts = counts.checkpoint(eager=True)
         staged, rejected = split_rows(classified)
         wh.replace_batches(staged, "staging_trips")
         wh.replace_batches(rejected, "rejected_trips")
     finally:
         classified.unpersist()
-    audit = ingest_counts(wh, batch_ids, started).checkpoint(eager=True)
+    wh.clear_empty_batches("staging_trips", batches, counts.where("read > rejected"))
+    wh.clear_empty_batches("rejected_trips", batches, counts.where("rejected > 0"))
+    audit = audit_rows(batches, counts, started).checkpoint(eager=True)
     wh.append(audit, "load_audit")
     return audit
 
 
-def ingest_counts(wh: Warehouse, batch_ids: DataFrame, started: dt.datetime) -> DataFrame:
-    """'ingested' and 'rejected' audit rows for the given batches, read back
-    from the written partitions (deliveries without rows count 0)."""
-    batches = batch_ids.select(F.col(batch_ids.columns[0]).cast("bigint").alias("batch_id")).distinct()
-    staged = wh.table("staging_trips").groupBy("batch_id").agg(F.count(F.lit(1)).alias("staged"))
-    rejected = wh.table("rejected_trips").groupBy("batch_id").agg(F.count(F.lit(1)).alias("rejected"))
-    counts = batches.join(staged, "batch_id", "left").join(rejected, "batch_id", "left").fillna(0)
+def audit_rows(batches: DataFrame, counts: DataFrame, started: dt.datetime) -> DataFrame:
+    """'ingested' and 'rejected' audit rows of the given batches, from the rows
+    that were read (deliveries without rows count 0)."""
+    counts = batches.join(counts, "batch_id", "left").fillna(0)
     steps = F.array(
-        F.struct(F.lit("ingested").alias("step"), (F.col("staged") + F.col("rejected")).alias("row_count")),
+        F.struct(F.lit("ingested").alias("step"), F.col("read").alias("row_count")),
         F.struct(F.lit("rejected").alias("step"), F.col("rejected").alias("row_count")),
     )
     return counts.select("batch_id", F.inline(steps)).withColumns(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -46,6 +45,9 @@ TABLES: dict[str, tuple[str, str | None]] = {
     ),
 }
 
+# A column that every row of a table by batches has; only the mark of an emptied batch lacks it.
+NEVER_NULL = {"staging_trips": "trip_ts", "rejected_trips": "reject_reason", "fact_trips": "trip_id"}
+
 DIMENSIONS = {
     "region": ("dim_region", "region_id"),
     "datasource": ("dim_datasource", "datasource_id"),
@@ -71,7 +73,8 @@ class Warehouse:
         """The stored table, read with its fixed schema (fresh file listing).
         A table that was never written reads as empty."""
         try:
-            return self.spark.read.schema(schema_of(name)).parquet(self.path(name))
+            stored = self.spark.read.schema(schema_of(name)).parquet(self.path(name))
+            return stored.where(F.col(NEVER_NULL[name]).isNotNull()) if name in NEVER_NULL else stored
         except AnalysisException:
             return self.spark.createDataFrame([], schema_of(name))
 
@@ -96,6 +99,11 @@ class Warehouse:
             writer = writer.partitionBy(partition)
         writer.parquet(self.path(name))
 
+    def audit(self) -> DataFrame:
+        """The latest audit row of each batch and step; a repeated load adds rows to the log."""
+        latest = F.max_by(F.struct("row_count", "started_at", "ended_at"), "ended_at").alias("latest")
+        return self.table("load_audit").groupBy("batch_id", "step").agg(latest).select("batch_id", "step", "latest.*")
+
     def append(self, df: DataFrame, name: str) -> None:
         self._write(df, name, "append")
 
@@ -113,34 +121,20 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
-    def clear_batches(self, name: str, batch_ids: list[int]) -> None:
-        """Empty the given batch partitions, keeping the table and its other
-        batches. When no other batch holds rows (the usual case once a load
-        has drained staging) the table is overwritten empty in one job;
-        otherwise each batch gets a static partition overwrite with no rows.
-        Assumes a single writer, as the loads do."""
-        partition = TABLES[name][1]
-        if not self.exists(name) or not batch_ids:
-            return
-        others = self.table(name).where(~F.col(partition).isin([int(b) for b in batch_ids]))
-        if others.limit(1).count() == 0:
-            self._write(self.spark.createDataFrame([], schema_of(name)), name, "overwrite")
-            return
-        columns = [f for f in schema_of(name).fields if f.name != partition]
-        alias = f"tripstar_{name}_{uuid.uuid4().hex[:12]}"
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_of(name).fields)
-        self.spark.sql(
-            f"CREATE TABLE {alias} ({ddl}) USING parquet PARTITIONED BY ({partition}) LOCATION '{self.path(name)}'"
-        )
-        try:
-            empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in columns)
-            for batch_id in batch_ids:
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {alias} PARTITION ({partition} = {int(batch_id)}) SELECT {empty} WHERE false"
-                )
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {alias}")
+    def clear_empty_batches(self, name: str, named: DataFrame, filled: DataFrame) -> None:
+        """Empty the batches that ``named`` lists and ``filled`` has no rows of.
+        After ``replace_batches`` these still hold the rows of an earlier delivery."""
+        stale = self.table(name).select("batch_id").distinct().join(named, "batch_id", "left_semi").join(filled, "batch_id", "left_anti")
+        self.clear_batches(name, [row["batch_id"] for row in stale.collect()])
 
+    def clear_batches(self, name: str, batch_ids: list[int]) -> None:
+        """Empty the given batches in one write that touches no other batch,
+        also not one that is written meanwhile. Each emptied partition keeps
+        one row of nulls, which ``table`` leaves out."""
+        if batch_ids and self.exists(name):
+            emptied = self.spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id bigint")
+            nulls = {f.name: F.lit(None).cast(f.dataType) for f in schema_of(name) if f.name != "batch_id"}
+            self.replace_batches(emptied.withColumns(nulls), name)
 
 
 def seed_dimensions(wh: Warehouse, regions: DataFrame, datasources: DataFrame, groups: DataFrame) -> None:

@@ -127,7 +127,7 @@ def _one_key(dim: DataFrame, key: str, names: list[str]) -> DataFrame:
     return dim.groupBy(*names).agg(F.min(key).alias(key))
 
 
-def _load_facts(wh: Warehouse, trips: DataFrame) -> DataFrame:
+def _load_facts(wh: Warehouse, trips: DataFrame, batches: list[int]) -> DataFrame:
     regions = _one_key(wh.table("dim_region"), "region_id", ["region"])
     datasources = _one_key(wh.table("dim_datasource"), "datasource_id", ["datasource"])
     groups = _one_key(wh.table("dim_trip_group"), "trip_group_id", GROUP_KEY)
@@ -145,13 +145,16 @@ def _load_facts(wh: Warehouse, trips: DataFrame) -> DataFrame:
     with_ids = ranked.join(F.broadcast(offset_df), "batch_id").withColumn(
         "trip_id", F.col("base") + F.col("_rank") - F.col("rank_before")
     )
-    wh.replace_batches(with_ids, "fact_trips")
     loaded_at = dt.datetime.now()
     new_ranges = spark.createDataFrame(
         [(b, bases[b] + 1, counts[b], loaded_at) for b in sorted(counts)],
         "batch_id bigint, first_trip_id bigint, row_count bigint, loaded_at timestamp",
     )
+    # The range is reserved first: a load that stops between the two steps gives no id twice.
     wh.append(new_ranges, "fact_batches")
+    wh.replace_batches(with_ids, "fact_trips")
+    named = spark.createDataFrame([(b,) for b in batches], "batch_id bigint")
+    wh.clear_empty_batches("fact_trips", named, new_ranges)
     return spark.createDataFrame([(b, n) for b, n in counts.items()], "batch_id bigint, n bigint")
 
 
@@ -205,7 +208,7 @@ def _load_steps(wh: Warehouse, trips: DataFrame, batches: list[int], stop_after:
     added["new_trip_groups"] = _load_groups(wh, trips)
     if stop_after == "trip_groups":
         return batches
-    facts = _load_facts(wh, trips)
+    facts = _load_facts(wh, trips, batches)
     if stop_after == "facts":
         return batches
     wh.append(_audit_rows(batches, added, facts, started), "load_audit")
