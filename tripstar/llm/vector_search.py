@@ -21,6 +21,7 @@ SCALE = 256
 CANDIDATES_AT_ONCE = 8192
 QUERIES_A_BLOCK = 4096
 QUERIES_AT_ONCE = 64
+LEAST_LONG = -(2**63)
 
 
 def scaled(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -69,7 +70,7 @@ def best_of_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
         best = best.ravel()
         other = rows[best] != own[query]
         query, best = query[other], best[other]
-        found.append((own[query], queries["vec_id"].to_numpy()[begin + query], ids[best], scores[query, best].astype(np.int64)))
+        found.append((own[query], queries["vec_id"].to_numpy()[begin + query], ids[best], np.clip(scores[query, best], LEAST_LONG, -LEAST_LONG - 1).astype(np.int64)))
     columns = [np.concatenate(c) if c else np.zeros(0, np.int64) for c in (zip(*found) if found else [()] * 4)]
     return pa.table(dict(zip(("query_row", "query_id", "vec_id", "score"), columns)))
 
@@ -81,7 +82,8 @@ def search(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     Rows whose id is null, or whose vector is null or holds a null or non-finite
     component, take no part. Rows that repeat are rows of their own: each is
-    answered and each can be found. With fewer than ``k`` other rows, all of
+    answered and each can be found. Scores that a long cannot hold are ranked
+    exactly and returned as its limit. With fewer than ``k`` other rows, all of
     them are returned; an empty table gives no rows. Other columns are ignored.
     """
     ship_package(vectors.sparkSession)
