@@ -20,7 +20,7 @@ END = "</w>"
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = regex.compile(f"[^{SPACE}]+")
 _SEPARATOR_CONTROLS = regex.compile("[\x1c-\x1f]")
-MEMO_WORDS = 400_000
+MEMO_WORDS = 250_000
 MEMO_LENGTH = 64
 
 
@@ -61,7 +61,6 @@ class WordTokenizer(dict):
         pieces = settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self._pieces = regex.compile(pieces.replace(r"\s", SPACE))
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.tokens = {i: t for t, i in vocabulary.items()} | {i: t for t, i in self.special.items()}
 
     def merge(self, word: str) -> bytes:
         """The ids of one word, computed by merging."""
@@ -93,3 +92,11 @@ class WordTokenizer(dict):
 def word_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of a file, read once per Python process."""
     return WordTokenizer(path)
+
+
+@lru_cache(maxsize=2)
+def token_names(path: str) -> dict[int, str]:
+    """The token of each id, special ones too."""
+    with open(path, encoding="utf-8") as file:
+        settings = json.load(file)
+    return {i: t for t, i in settings["model"]["vocab"].items()} | {t["id"]: t["content"] for t in settings["added_tokens"]}
