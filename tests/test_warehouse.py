@@ -10,9 +10,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tripstar.warehouse.ingest import ingest
+from tripstar.warehouse.ingest import ingest, valid_rows
 from tripstar.warehouse.layout import Warehouse, seed_dimensions
-from tripstar.warehouse.load import STEPS, fact_view, load
+from tripstar.warehouse.load import STEPS, fact_view, load, load_members, staged_trips
 
 RAW = "file_id bigint, region string, origin_coord string, destination_coord string, datetime string, datasource string"
 
@@ -132,3 +132,41 @@ def test_clear_keeps_definition_and_other_batches(spark, wh):
     assert wh.table("staging_trips").columns == [
         "region", "origin_coord", "destination_coord", "trip_ts", "datasource", "batch_id"
     ]
+
+
+def test_stored_definition_decides_the_columns(spark, wh):
+    expected = [("region", "string"), ("origin_coord", "string"), ("destination_coord", "string"),
+                ("trip_ts", "timestamp_ntz"), ("datasource", "string"), ("batch_id", "bigint")]
+    stored = wh.definition("staging_trips").orderBy("position").collect()
+    assert [(r.column_name, r.data_type) for r in stored] == expected
+    path = wh.path("table_definitions")
+    changed = spark.createDataFrame(spark.read.parquet(path).collect()).replace("datasource", "sender", "column_name")
+    changed.write.mode("overwrite").parquet(path)
+    reopened = Warehouse(spark, wh.root).create()
+    assert reopened.table("staging_trips").columns[4] == "sender"
+    assert "sender" in [r.column_name for r in reopened.definition("staging_trips").collect()]
+
+
+def test_unreadable_table_is_an_error(spark, wh):
+    os.makedirs(wh.path("dim_region"))
+    with open(os.path.join(wh.path("dim_region"), "part-0.parquet"), "w", encoding="utf-8") as file:
+        file.write("made up for this test: not a Parquet file")
+    with pytest.raises(Exception):
+        wh.table("dim_region").collect()
+
+
+def test_ids_of_many_copies_have_no_gap(spark, wh, monkeypatch):
+    monkeypatch.setattr("tripstar.warehouse.load.COPIES_AT_ONCE", 4)
+    _ingest(spark, wh, BATCH_3 * 11 + [(3, *row[1:]) for row in BATCH_1], 3)
+    load(wh)
+    assert sorted(r.trip_id for r in wh.table("fact_trips").collect()) == list(range(1, 16))
+
+
+@pytest.mark.parametrize("dimension", ["region", "datasource", "trip_group"])
+def test_members_load_once_without_staging(spark, wh, dimension):
+    trips = staged_trips(valid_rows(spark.createDataFrame(BATCH_1 + BATCH_2, RAW)))
+    assert load_members(wh, trips, dimension).count() == {"region": 3, "datasource": 3, "trip_group": 4}[dimension]
+    before = sorted(wh.table(f"dim_{dimension}").collect())
+    assert load_members(wh, trips, dimension).count() == 0
+    assert sorted(wh.table(f"dim_{dimension}").collect()) == before
+    assert not wh.exists("staging_trips")

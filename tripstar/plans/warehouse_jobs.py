@@ -14,9 +14,9 @@ from tripstar.operators import aggregates, rankings, reports
 from tripstar.plans import trip_queries
 from tripstar.session import new_scratch_dir
 from tripstar.sources.tables import read_table
-from tripstar.warehouse.ingest import ingest
+from tripstar.warehouse.ingest import ingest, valid_rows
 from tripstar.warehouse.layout import DIMENSIONS, Warehouse, seed_dimensions
-from tripstar.warehouse.load import fact_view, group_member_text, load
+from tripstar.warehouse.load import fact_view, group_member_text, load, load_members, staged_trips
 
 
 def new_warehouse(spark: SparkSession, tables_dir: str, seeded: bool = True) -> Warehouse:
@@ -57,23 +57,26 @@ def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_view(loaded_warehouse(spark, tables_dir))
 
 
-def _dimension_after(spark: SparkSession, tables_dir: str, step: str, table: str) -> DataFrame:
+def _loaded_dimension(spark: SparkSession, tables_dir: str, dimension: str) -> DataFrame:
+    """A dimension after adding the members that the valid trips bring; no trip is staged."""
     wh = new_warehouse(spark, tables_dir)
-    ingest_all(wh, tables_dir)
-    load(wh, stop_after=step)
-    return wh.table(table)
+    load_members(wh, staged_trips(valid_rows(read_table(spark, tables_dir, "trip_rows"))), dimension)
+    return wh.table(DIMENSIONS[dimension][0])
 
 
 def load_region_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dimension_after(spark, tables_dir, "regions", "dim_region")
+    """The region dimension with the regions that were new in the trips."""
+    return _loaded_dimension(spark, tables_dir, "region")
 
 
 def load_datasource_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dimension_after(spark, tables_dir, "datasources", "dim_datasource")
+    """The datasource dimension with the datasources that were new in the trips."""
+    return _loaded_dimension(spark, tables_dir, "datasource")
 
 
 def load_trip_group_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _dimension_after(spark, tables_dir, "trip_groups", "dim_trip_group")
+    """The trip group dimension with the groups that were new in the trips."""
+    return _loaded_dimension(spark, tables_dir, "trip_group")
 
 
 def load_in_arrival_order(spark: SparkSession, tables_dir: str) -> Warehouse:
@@ -200,15 +203,10 @@ def clear_consumed_staging(spark: SparkSession, tables_dir: str, consumed: list[
 
 
 def staging_schema_probe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Columns of the staging table, in order, read from its definition only."""
+    """Columns of the staging table, in order, from its stored definition."""
     wh = new_warehouse(spark, tables_dir, seeded=False)
     ingest_all(wh, tables_dir)
-    fields = wh.table("staging_trips").limit(0).schema.fields
-    return spark.createDataFrame(
-        [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
-        "position int, column_name string, data_type string",
-    )
-
+    return wh.definition("staging_trips")
 
 
 # --- reports and questions answered from the loaded warehouse ------------------------

@@ -37,6 +37,12 @@ def split_rows(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     return staged, rejected
 
 
+def valid_rows(raw: DataFrame) -> DataFrame:
+    """The rows that an ingest of ``raw`` would stage."""
+    raw = raw_trip_rows(raw).withColumnRenamed("file_id", "batch_id")
+    return split_rows(raw.withColumn("is_valid", valid_row()))[0]
+
+
 def ingest(wh: Warehouse, raw: DataFrame, batch_ids: DataFrame) -> DataFrame:
     """Stage and quarantine ``raw`` rows (``file_id`` and the five texts) as
     batches ``batch_id = file_id``; ``batch_ids`` lists every delivery of this

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -55,10 +56,6 @@ DIMENSIONS = {
 }
 
 
-def schema_of(name: str) -> StructType:
-    return StructType.fromDDL(TABLES[name][0])
-
-
 @dataclass
 class Warehouse:
     """A warehouse rooted at ``root`` (any Hadoop-compatible path)."""
@@ -69,32 +66,55 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def create(self) -> "Warehouse":
+        """Store the columns of every table, unless the warehouse has them already."""
+        columns = [
+            (name, position, field.name, field.dataType.simpleString())
+            for name, (ddl, _) in TABLES.items()
+            for position, field in enumerate(StructType.fromDDL(ddl), 1)
+        ]
+        definitions = self.spark.createDataFrame(columns, "table_name string, position int, column_name string, data_type string")
+        definitions.coalesce(1).write.mode("ignore").parquet(self.path("table_definitions"))
+        return self
+
+    def definition(self, name: str) -> DataFrame:
+        """``position``, ``column_name`` and ``data_type`` of a table's columns, as
+        the warehouse stores them. Reads none of the table's rows."""
+        stored = self.spark.read.parquet(self.path("table_definitions"))
+        return stored.where(F.col("table_name") == name).drop("table_name")
+
+    @cached_property
+    def schemas(self) -> dict[str, StructType]:
+        """The stored columns of each table."""
+        self.create()
+        columns = self.spark.read.parquet(self.path("table_definitions")).orderBy("table_name", "position").collect()
+        return {
+            name: StructType.fromDDL(", ".join(f"{c.column_name} {c.data_type}" for c in columns if c.table_name == name))
+            for name in TABLES
+        }
+
     def table(self, name: str) -> DataFrame:
-        """The stored table, read with its fixed schema (fresh file listing).
-        A table that was never written reads as empty."""
-        try:
-            stored = self.spark.read.schema(schema_of(name)).parquet(self.path(name))
-            return stored.where(F.col(NEVER_NULL[name]).isNotNull()) if name in NEVER_NULL else stored
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema_of(name))
+        """The stored table, read with its stored columns (fresh file listing).
+        A table without rows yet is empty; one that cannot be read is an error."""
+        if not self.exists(name):
+            return self.spark.createDataFrame([], self.schemas[name])
+        stored = self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
+        return stored.where(F.col(NEVER_NULL[name]).isNotNull()) if name in NEVER_NULL else stored
 
     def exists(self, name: str) -> bool:
         """Whether the table's folder exists; decided while planning the read
         (the file listing), without running a job."""
         try:
-            self.spark.read.schema(schema_of(name)).parquet(self.path(name))
+            self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return False
 
-    def create(self) -> "Warehouse":
-        """Open the warehouse. Tables are created by their first write; until
-        then they read as empty with their fixed schema."""
-        return self
-
     def _write(self, df: DataFrame, name: str, mode: str) -> None:
         partition = TABLES[name][1]
-        writer = df.select(*schema_of(name).fieldNames()).write.mode(mode)
+        writer = df.select(*self.schemas[name].fieldNames()).write.mode(mode)
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(self.path(name))
@@ -114,7 +134,7 @@ class Warehouse:
         if not partition:
             raise ValueError(f"{name} is not partitioned")
         (
-            df.select(*schema_of(name).fieldNames())
+            df.select(*self.schemas[name].fieldNames())
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition)
@@ -133,7 +153,7 @@ class Warehouse:
         one row of nulls, which ``table`` leaves out."""
         if batch_ids and self.exists(name):
             emptied = self.spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id bigint")
-            nulls = {f.name: F.lit(None).cast(f.dataType) for f in schema_of(name) if f.name != "batch_id"}
+            nulls = {f.name: F.lit(None).cast(f.dataType) for f in self.schemas[name] if f.name != "batch_id"}
             self.replace_batches(emptied.withColumns(nulls), name)
 
 

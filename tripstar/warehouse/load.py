@@ -22,21 +22,25 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripstar.functions.grid import GROUP_KEY, cell_text
 from tripstar.functions.wkt import point_lat, point_lon
 from tripstar.operators.dimensions import keyed_rows, max_key
 from tripstar.operators.features import with_trip_group
-from tripstar.warehouse.layout import Warehouse
+from tripstar.warehouse.layout import DIMENSIONS, Warehouse
 
 STEPS = ("regions", "datasources", "trip_groups", "facts", "audit", "clear")
 
-FACT_ORDER = [
-    "batch_id", "trip_ts", "region_id", "datasource_id", "trip_group_id",
+FACT_VALUES = [
+    "trip_ts", "region_id", "datasource_id", "trip_group_id",
     "origin_lon", "origin_lat", "dest_lon", "dest_lat",
 ]
+# Facts of a batch are numbered in so many parts at once.
+ID_BUCKETS = 1024
+# Copies of a fact are written out in blocks of so many.
+COPIES_AT_ONCE = 65_536
 
 
 def staged_trips(staging: DataFrame) -> DataFrame:
@@ -97,6 +101,14 @@ def _load_groups(wh: Warehouse, trips: DataFrame) -> DataFrame:
     return keyed
 
 
+def load_members(wh: Warehouse, trips: DataFrame, dimension: str) -> DataFrame:
+    """Add the members of a dimension that ``trips`` has and the warehouse lacks,
+    and return them. Loading the same trips again adds none."""
+    if dimension == "trip_group":
+        return _load_groups(wh, trips)
+    return _load_names(wh, trips, dimension, dimension, DIMENSIONS[dimension][1])
+
+
 def _batch_bases(wh: Warehouse, counts: dict[int, int]) -> dict[int, int]:
     """Key base of each batch: its earlier range when it was loaded before
     with the same row count, otherwise a fresh range after every used id.
@@ -127,24 +139,40 @@ def _one_key(dim: DataFrame, key: str, names: list[str]) -> DataFrame:
     return dim.groupBy(*names).agg(F.min(key).alias(key))
 
 
+def distinct_facts(facts: DataFrame) -> DataFrame:
+    """Each different fact of a batch once, with its number of ``copies`` and the
+    ``bucket`` that its values give it."""
+    alike = facts.groupBy("batch_id", *FACT_VALUES).agg(F.count("*").alias("copies"))
+    return alike.withColumn("bucket", F.pmod(F.xxhash64(*FACT_VALUES), F.lit(ID_BUCKETS)))
+
+
+def numbered_facts(alike: DataFrame, sizes: DataFrame, bases: DataFrame) -> DataFrame:
+    """All facts with ``trip_id``: the ids of a batch follow its ``base`` without a
+    gap, bucket by bucket. Only the values of a batch's facts decide their order,
+    so a replay gives every fact its old id."""
+    earlier_buckets = Window.partitionBy("batch_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_facts = Window.partitionBy("batch_id", "bucket").orderBy(*FACT_VALUES).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.join(bases, "batch_id").select(
+        "batch_id", "bucket", (F.col("base") + F.coalesce(F.sum("n").over(earlier_buckets), F.lit(0))).alias("start")
+    )
+    placed = alike.withColumn("before", F.coalesce(F.sum("copies").over(earlier_facts), F.lit(0))).join(starts, ["batch_id", "bucket"])
+    blocks = placed.withColumn("first", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies", F.lit(COPIES_AT_ONCE).cast("bigint"))))
+    last = F.least("copies", F.col("first") + F.lit(COPIES_AT_ONCE - 1))
+    copies = blocks.withColumn("copy", F.explode(F.sequence("first", last)))
+    return copies.select((F.col("start") + F.col("before") + F.col("copy")).alias("trip_id"), "batch_id", *FACT_VALUES)
+
+
 def _load_facts(wh: Warehouse, trips: DataFrame, batches: list[int]) -> DataFrame:
     regions = _one_key(wh.table("dim_region"), "region_id", ["region"])
     datasources = _one_key(wh.table("dim_datasource"), "datasource_id", ["datasource"])
     groups = _one_key(wh.table("dim_trip_group"), "trip_group_id", GROUP_KEY)
     keyed = trips.join(regions, "region").join(datasources, "datasource").join(groups, GROUP_KEY)
-    facts = keyed.select(*FACT_ORDER)
-    ranked, _ = keyed_rows(facts, "_rank", FACT_ORDER, 0)
-    counts = {r["batch_id"]: r["n"] for r in ranked.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    alike = distinct_facts(keyed).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = alike.groupBy("batch_id", "bucket").agg(F.sum("copies").alias("n"))
+    counts = {r["batch_id"]: r["n"] for r in sizes.groupBy("batch_id").agg(F.sum("n").alias("n")).collect()}
     bases = _batch_bases(wh, counts)
     spark = wh.spark
-    before, offsets = 0, []
-    for batch_id in sorted(counts):
-        offsets.append((batch_id, before, bases[batch_id]))
-        before += counts[batch_id]
-    offset_df = spark.createDataFrame(offsets, "batch_id bigint, rank_before bigint, base bigint")
-    with_ids = ranked.join(F.broadcast(offset_df), "batch_id").withColumn(
-        "trip_id", F.col("base") + F.col("_rank") - F.col("rank_before")
-    )
+    base_df = spark.createDataFrame(list(bases.items()), "batch_id bigint, base bigint")
     loaded_at = dt.datetime.now()
     new_ranges = spark.createDataFrame(
         [(b, bases[b] + 1, counts[b], loaded_at) for b in sorted(counts)],
@@ -152,7 +180,11 @@ def _load_facts(wh: Warehouse, trips: DataFrame, batches: list[int]) -> DataFram
     )
     # The range is reserved first: a load that stops between the two steps gives no id twice.
     wh.append(new_ranges, "fact_batches")
-    wh.replace_batches(with_ids, "fact_trips")
+    try:
+        # Rebalancing gives each batch few files and splits a large one over several tasks.
+        wh.replace_batches(numbered_facts(alike, sizes, base_df).hint("rebalance", "batch_id"), "fact_trips")
+    finally:
+        alike.unpersist()
     named = spark.createDataFrame([(b,) for b in batches], "batch_id bigint")
     wh.clear_empty_batches("fact_trips", named, new_ranges)
     return spark.createDataFrame([(b, n) for b, n in counts.items()], "batch_id bigint, n bigint")
@@ -199,13 +231,13 @@ def load(wh: Warehouse, batch_ids: list[int] | None = None, stop_after: str | No
 
 def _load_steps(wh: Warehouse, trips: DataFrame, batches: list[int], stop_after: str | None, started) -> list[int]:
     added: dict[str, DataFrame] = {}
-    added["new_regions"] = _load_names(wh, trips, "region", "region", "region_id")
+    added["new_regions"] = load_members(wh, trips, "region")
     if stop_after == "regions":
         return batches
-    added["new_datasources"] = _load_names(wh, trips, "datasource", "datasource", "datasource_id")
+    added["new_datasources"] = load_members(wh, trips, "datasource")
     if stop_after == "datasources":
         return batches
-    added["new_trip_groups"] = _load_groups(wh, trips)
+    added["new_trip_groups"] = load_members(wh, trips, "trip_group")
     if stop_after == "trip_groups":
         return batches
     facts = _load_facts(wh, trips, batches)
