@@ -1,76 +1,130 @@
-"""Find licence statements and notices in documents.
+"""Find licence statements, notices and full texts in documents.
 
-Lines and paragraphs are compared to licence templates by the Dice coefficient
-of their sets of word pairs. For two sets to reach the wanted similarity,
-neither can be much larger than the other, so most templates are ruled out by
-size before any pairs are compared.
+Windows of words, which may begin anywhere in a text, are compared to licence
+templates by the Dice coefficient of their sets of word pairs. A window is about
+as long as the template. To reach the wanted similarity it must hold a certain
+number of the template's pairs, so most templates are ruled out for the whole
+text, and most of the text for the others, before any window is compared.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripstar.llm.common import ship_package
-from tripstar.llm.license_templates import templates
+from tripstar.llm.license_templates import Template, templates
 
 LEAST_SIMILARITY = 0.8
+# Lengths of the compared windows, as shares of the template's: copies may lack words or have more.
+WINDOW_LENGTHS = (0.8, 1.0, 1.25)
 WORD = re.compile(r"\w+")
-PARAGRAPH = re.compile(r"[^\n]*\S[^\n]*(?:\n[^\n]*\S[^\n]*)*")
-LINE = re.compile(r"[^\n]*\S[^\n]*")
+PUNCTUATION = re.compile(r"[^\w\s]*")
 
+Pair = tuple[str, str]
 
-def word_pairs(text: str) -> set[tuple[str, str]]:
+
+def word_pairs(text: str) -> list[Pair]:
     """Neighbouring words, with case and punctuation left out."""
-    words = WORD.findall(text.lower())
-    return set(zip(words, words[1:]))
+    words = list(map(str.lower, WORD.findall(text)))
+    return list(zip(words, words[1:]))
+
+
+class Window(NamedTuple):
+    """Pairs ``begin`` to ``end`` of a text, compared to a template. ``score`` is the
+    number of common pairs less those that only one side has."""
+
+    score: int
+    begin: int
+    end: int
+    template: int
 
 
 class LicenceTemplates:
-    def __init__(self, named: list[tuple[str, str]], least: float = LEAST_SIMILARITY):
+    def __init__(self, named: list[Template], least: float = LEAST_SIMILARITY):
         self.least = least
-        self.pairs = [(licence, word_pairs(text)) for licence, text in named]
-        self.with_pair = defaultdict(set)
-        for number, (_, pairs) in enumerate(self.pairs):
+        self.licences = [template.licence for template in named]
+        self.lengths = [len(word_pairs(template.text)) for template in named]
+        self.pairs = [set(word_pairs(template.text)) for template in named]
+        self.needed = [{pair for phrase in template.needed for pair in word_pairs(phrase)} for template in named]
+        # 2 * common / (common + size) bounds the coefficient.
+        self.fewest = [math.ceil(len(pairs) * least / (2 - least) - 1e-9) for pairs in self.pairs]
+        self.with_pair = defaultdict(list)
+        for number, pairs in enumerate(self.pairs):
             for pair in pairs:
-                self.with_pair[pair].add(number)
-        sizes = [len(pairs) for _, pairs in self.pairs]
-        # Beyond these sizes nothing can match: 2 * min(a, b) / (a + b) bounds the coefficient.
-        self.smallest, self.largest = min(sizes) * least / (2 - least), max(sizes) * (2 - least) / least
-
-    def best(self, text: str) -> tuple[str, float] | None:
-        """The most similar licence and its coefficient, ties to the first
-        template, or None if none is similar enough."""
-        pairs = word_pairs(text)
-        size = len(pairs)
-        known = self.with_pair.keys() & pairs if self.smallest <= size <= self.largest else ()
-        found = None
-        for number in sorted(set().union(*(self.with_pair[pair] for pair in known))):
-            licence, wanted = self.pairs[number]
-            if 2 * min(size, len(wanted)) < self.least * (size + len(wanted)):
-                continue
-            similarity = 2 * len(pairs & wanted) / (size + len(wanted))
-            if similarity >= self.least and (found is None or similarity > found[1]):
-                found = licence, similarity
-        return found
+                self.with_pair[pair].append(number)
+        self.known = set(self.with_pair)
+
+    def stretches(self, pairs: list[Pair], number: int, length: int) -> Iterator[tuple[int, int]]:
+        """The parts of a text where a window of ``length`` pairs can hold enough of the template's."""
+        wanted, fewest = self.pairs[number], self.fewest[number]
+        places = [place for place, pair in enumerate(pairs) if pair in wanted]
+        begin = end = 0
+        for first, last in zip(places, places[fewest - 1 :]):
+            if last - first < length:
+                if first > end:
+                    if end:
+                        yield begin, end
+                    begin = first
+                end = min(first + length, len(pairs))
+        if end:
+            yield begin, end
+
+    def windows(self, pairs: list[Pair], number: int, length: int) -> Iterator[Window]:
+        """The windows of ``length`` pairs that are similar enough to a template."""
+        wanted, needed = self.pairs[number], self.needed[number]
+        for begin, end in self.stretches(pairs, number, length):
+            counts, size, common = Counter(), 0, 0
+            width = min(length, end - begin)
+            for place in range(begin, end):
+                pair = pairs[place]
+                if not counts[pair]:
+                    size += 1
+                    common += pair in wanted
+                counts[pair] += 1
+                if place >= begin + width:
+                    gone = pairs[place - width]
+                    counts[gone] -= 1
+                    if not counts[gone]:
+                        size -= 1
+                        common -= gone in wanted
+                if place >= begin + width - 1 and 2 * common >= self.least * (size + len(wanted)) and all(counts[pair] for pair in needed):
+                    yield Window(3 * common - size - len(wanted), place - width + 1, place + 1, number)
 
     def scan(self, text: str) -> Iterator[tuple[str, float, int, int]]:
-        """Licence, coefficient, begin and end of each paragraph that matches, or of
-        the matching lines in one that does not."""
-        for paragraph in PARAGRAPH.finditer(text):
-            lines = list(LINE.finditer(text, *paragraph.span()))
-            whole = self.best(paragraph[0]) if len(lines) > 1 else None
-            for span in [paragraph] if whole else lines:
-                if found := whole or self.best(span[0]):
-                    yield *found, *span.span()
-
-
-def scan_licences(docs: DataFrame, named: list[tuple[str, str]] | None = None) -> DataFrame:
-    """One row for each licence statement or notice: ``doc_id``, ``licence`` (an
+        """Licence, coefficient, begin and end of each passage that matches. Of those
+        that overlap, the one with the highest score stays, ties to the first."""
+        pairs = word_pairs(text)
+        present = self.known.intersection(pairs)
+        common = Counter(number for pair in present for number in self.with_pair[pair])
+        possible = [n for n, count in common.items() if count >= self.fewest[n] and self.needed[n] <= present]
+        if not possible:
+            return
+        lengths = {n: {max(1, round(share * self.lengths[n])) for share in WINDOW_LENGTHS} for n in possible}
+        similar = [window for n in possible for length in lengths[n] for window in self.windows(pairs, n, length)]
+        taken, chosen = bytearray(len(pairs)), []
+        for window in sorted(similar, key=lambda window: (-window.score, *window[1:])):
+            if 1 not in taken[window.begin : window.end]:
+                taken[window.begin : window.end] = b"\1" * (window.end - window.begin)
+                chosen.append(window)
+        words = [word.span() for word in WORD.finditer(text)] if chosen else []
+        for _, begin, end, number in sorted(chosen, key=lambda window: window.begin):
+            wanted = self.pairs[number]
+            inside = [place for place in range(begin, end) if pairs[place] in wanted]
+            begin, end = inside[0], inside[-1] + 1
+            held = set(pairs[begin:end])
+            similarity = 2 * len(held & wanted) / (len(held) + len(wanted))
+            yield self.licences[number], similarity, words[begin][0], PUNCTUATION.match(text, words[end][1]).end()
+
+
+def scan_licences(docs: DataFrame, named: list[Template] | None = None) -> DataFrame:
+    """One row for each licence statement, notice or full text: ``doc_id``, ``licence`` (an
     SPDX identifier), ``similarity``, and ``begin`` and ``end``, its place in the
     text in characters.
 
@@ -78,8 +132,11 @@ def scan_licences(docs: DataFrame, named: list[tuple[str, str]] | None = None) -
     scanned each on their own, and other columns are ignored.
     """
 
+    # Read here: in the workers the package is a zip file.
+    wanted = named or templates()
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = LicenceTemplates(named or templates())
+        known = LicenceTemplates(wanted)
         for batch in batches:
             rows = [(i, *found) for i, text in enumerate(batch.column("text")) for found in known.scan(text.as_py() or "")]
             owner, *columns = zip(*rows) if rows else [()] * 5

@@ -86,5 +86,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every licence statement and notice in the documents, with its place."""
+    """Every licence statement, notice and full text in the documents, with its place."""
     return license_scan.scan_licences(table(spark, tables_dir, "documents"))
