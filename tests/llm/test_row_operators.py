@@ -10,11 +10,12 @@ import math
 import os
 import random
 import uuid
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from tripstar.llm import sharding, simhash, vector_search, warc
+from tripstar.llm import queries, sharding, simhash, vector_search, warc
 from tripstar.llm.components import connected_components
 
 
@@ -64,6 +65,20 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     assert sharding.shard(docs.limit(0), 4).count() == 0
 
 
+def test_whole_documents_are_sharded(spark, scratch, monkeypatch):
+    texts = [None, "", "é" * 3_000_000] + [f"text {i}" for i in range(400)]
+    docs = spark.createDataFrame([(i, text, "en", "rare" if i % 100 == 0 else "hot") for i, text in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    folder = os.path.join(scratch, uuid.uuid4().hex)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    dealt, shard = [], sharding.shard
+    monkeypatch.setattr(sharding, "shard", lambda docs, shards: dealt.append(shard(docs, shards)) or dealt[-1])
+    rows = queries.document_shards(spark, folder).collect()
+    assert dealt[0].columns == [*docs.columns, "shard", "slot"]
+    expected = {i: (len((text or "").encode()) + 1, zlib.crc32((text or "").encode())) for i, text in enumerate(texts)}
+    assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == expected and len(rows) == len(texts)
+    assert {sum(row.shard == shard for row in rows) for shard in range(queries.SHARDS)} == {25, 26}
+
+
 def test_hypergeometric_counts_have_the_right_mean():
     drawn = [sharding.hypergeometric(np.random.default_rng(seed), 30, 70, 20) for seed in range(3000)]
     assert abs(np.mean(drawn) - 6) < 0.15 and abs(np.var(drawn) - 20 * 0.3 * 0.7 * 80 / 99) < 0.3

@@ -47,10 +47,17 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A uniform shuffle of all documents into 16 shards of equal row counts."""
+    placed = sharding.shard(table(spark, tables_dir, "documents"), SHARDS)
     text = F.coalesce("text", F.lit(""))
-    digests = table(spark, tables_dir, "documents").select("doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    placed = sharding.shard(digests, SHARDS)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
