@@ -2,9 +2,10 @@
 
 How long words are, how many symbols stand among them and how many lines repeat
 depends on the language and the source. A quantile sketch of each measure is
-kept for every language and source; sketches merge, so those of a language's
-small sources are judged by all its documents. A document is rejected when a
-measure lies far outside the middle half of its group.
+kept for every language and source; merged, they give those of the language. The
+quartiles that count for a source lie between its own and its language's, the
+nearer to its own the more documents it has. A document is rejected when a
+measure lies far outside them.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ SYMBOLS = "#*$%&|<>"
 # A document with fewer words, or with a larger share of its words in repeated windows, fails at once.
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-# Groups with fewer documents are judged by their language's sketch.
-SMALLEST_GROUP = 100
+# The quartiles of a language weigh as much as this many documents of the source.
+LANGUAGE_WEIGHT = 10
 # How many times the spread of a group's middle half a measure may lie beyond its quartiles.
 FENCE = 5.0
 
@@ -106,10 +107,11 @@ def thresholds(docs: DataFrame) -> DataFrame:
     groups = stored(judged.groupBy("lang", "source").agg(F.count("*").alias("documents"), *sketches), "quality-sketches")
     merged = groups.groupBy(F.col("lang").alias("language")).agg(*(F.kll_merge_agg_double(m.name).alias(f"all_{m.name}") for m in MEASURES))
     both = groups.join(merged, F.col("lang").eqNullSafe(F.col("language")))
+    own_share = F.col("documents") / (F.col("documents") + LANGUAGE_WEIGHT)
     bounds = []
     for m in MEASURES:
-        sketch = F.when(F.col("documents") >= SMALLEST_GROUP, F.col(m.name)).otherwise(F.col(f"all_{m.name}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
+        quartiles = [[F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for sketch in (m.name, f"all_{m.name}")] for rank in (0.25, 0.75)]
+        low, high = (own_share * own + (1 - own_share) * shared for own, shared in quartiles)
         slack = F.greatest(FENCE * (high - low), F.lit(m.tolerance))
         bounds += [(low - slack).alias(f"least_{m.name}"), (high + slack).alias(f"greatest_{m.name}")]
     return both.select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"), *bounds)
