@@ -32,9 +32,18 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near copies: the one with the smallest id.
+
+    Rows are told apart by a number of their own. So of rows with the same id and
+    text one stays, and rows without an id are documents like any other, which
+    only come after those with one.
+    """
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("row_id")), "numbered")
+    groups = simhash.near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "row.text"))
+    ids = rows.select("row_id", "row.doc_id")
+    ranked = groups.select(F.col("doc_id").alias("row_id"), "component_id").join(ids, "row_id")
+    first = ranked.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first"))
+    return rows.join(first.select("first.row_id"), "row_id", "left_semi").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
