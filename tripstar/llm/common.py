@@ -1,12 +1,16 @@
-"""Helpers shared by the operators: shipping code, cutting lineage, tokenizer paths."""
+"""Helpers shared by the operators: shipping code, cutting lineage, tokenizer paths, batches of bounded size."""
 
 from __future__ import annotations
 
 import os
 import shutil
 import tempfile
+from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tripstar.session import new_scratch_dir
@@ -43,3 +47,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def tokenizer_path(file_name: str) -> str:
     """A tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], file_name)
+
+
+def slices(batch: pa.RecordBatch, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts with at most ``limit`` bytes of ``text``
+    each; a longer text is a part of its own."""
+    ends = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin = 0
+    while begin < batch.num_rows:
+        before = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, before + limit, "right")))
+        yield batch.slice(begin, end - begin)
+        begin = end

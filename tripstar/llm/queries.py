@@ -5,12 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm import language_id, license_scan, packing, quality_rules, sharding, simhash, token_counts, vector_search, warc, word_lexicon
-from tripstar.llm.common import tokenizer_path
+from tripstar.llm import (
+    language_id,
+    lexical_search,
+    license_scan,
+    packing,
+    quality_rules,
+    ranked_bytes,
+    sharding,
+    simhash,
+    token_alignment,
+    token_counts,
+    vector_search,
+    warc,
+    word_lexicon,
+)
+from tripstar.llm.common import stored, tokenizer_path
 from tripstar.session import new_scratch_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 SHARDS = 16
 
@@ -95,3 +111,29 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence statement, notice and full text in the documents, with its place."""
     return license_scan.scan_licences(table(spark, tables_dir, "documents"))
+
+
+def documents_for_benchmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find texts that give its answers away."""
+    return lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=10)
+
+
+def byte_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's ids in the multilingual byte-level vocabulary and of the bytes that they decode to."""
+    path = tokenizer_path(BYTE_RANKS)
+    coded = ranked_bytes.decode(ranked_bytes.encode(table(spark, tables_dir, "documents"), path), path)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / ranked_bytes.TOKEN_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its pairs of tokens are."""
+    aligned = token_alignment.align(table(spark, tables_dir, "documents"), tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_MODEL))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rows = stored(aligned.withColumns({"groups_sha256": digest, "row_id": F.monotonically_increasing_id()}).drop("groups"), "aligned")
+    rated = token_alignment.rate_links(rows, stored(token_alignment.link_counts(rows), "links"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
