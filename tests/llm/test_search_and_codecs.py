@@ -101,7 +101,8 @@ def test_cuts_of_any_two_lists():
         size = chosen.randint(1, 40)
         a, b = (sorted({size, *chosen.choices(range(1, size + 1), k=chosen.randint(0, size * 2))}) for _ in range(2))
         common = sorted(set(a) & set(b))
-        assert token_alignment.common_cuts(a, b) == ([a.index(x) + 1 for x in common], [b.index(x) + 1 for x in common])
+        found = token_alignment.common_cuts(a, b)
+        assert tuple(cuts.tolist() for cuts in found) == ([a.index(x) + 1 for x in common], [b.index(x) + 1 for x in common])
 
 
 def plain_ranking(texts, items, k):

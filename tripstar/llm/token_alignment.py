@@ -28,51 +28,47 @@ from tripstar.llm.common import ship_package, slices
 from tripstar.llm.ranked_bytes import PIECES, unicode_spaces
 from tripstar.llm.word_tokenizer import byte_of_character
 
-ALIGNED = "n_a long, n_b long, n_groups long, groups string, links array<struct<a:int,b:int>>"
+ALIGNED = "n_a long, n_b long, n_groups long, groups string, links array<long>"
+# What follows an id in spelled groups: another of the same kind, the other kind, the next group.
+MARKS = ",|;"
+# The search for the end of a parallel stretch begins with so many tokens at once.
+FIRST_STEP = 4
+# A link is one number: the id of A, then so many bits for the id of B.
+ID_BITS = 32
 
 
-def common_cuts(a_ends: list[int], b_ends: list[int]) -> tuple[list[int], list[int]]:
+def common_cuts(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each list lie before each common end. Both lists rise
     and have the same last end."""
-    a_cuts: list[int] = []
-    b_cuts: list[int] = []
+    a_inside: list[int] = []
+    b_inside: list[int] = []
     i = j = 0
     size = len(a_ends)
     while i < size:
-        begin, shift, step = i, j - i, 1
-        while step and i < size:
+        step = FIRST_STEP
+        while i < size and a_ends[i : i + step] == b_ends[j : j + step]:
+            i, j, step = i + step, j + step, 2 * step
+        if i >= size:
+            break
+        while step > 1:  # the lists part within the last step
+            step //= 2
             if a_ends[i : i + step] == b_ends[j : j + step]:
-                i, j, step = min(i + step, size), j + step, 2 * step
+                i, j = i + step, j + step
+        if i >= size:
+            break
+        a_end, b_end = a_ends[i], b_ends[j]
+        while a_end != b_end:
+            if a_end < b_end:
+                a_inside.append(i)
+                i += 1
+                a_end = a_ends[i]
             else:
-                step //= 2
-        if i > begin:
-            a_cuts += range(begin + 1, i + 1)
-            b_cuts += range(begin + shift + 1, i + shift + 1)
-        if i < size:
-            a_end, b_end = a_ends[i], b_ends[j]
-            while a_end != b_end:
-                if a_end < b_end:
-                    i += 1
-                    a_end = a_ends[i]
-                else:
-                    j += 1
-                    b_end = b_ends[j]
-            i, j = i + 1, j + 1
-            a_cuts.append(i)
-            b_cuts.append(j)
-    return a_cuts, b_cuts
-
-
-def spell_groups(a_names: list[str], b_names: list[str], a_cuts: list[int], b_cuts: list[int]) -> str:
-    """Groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    groups, i, j = [], 0, 0
-    for a_cut, b_cut in zip(a_cuts, b_cuts):
-        if a_cut - i == 1 and b_cut - j == 1:
-            groups.append(a_names[i] + "|" + b_names[j])
-        else:
-            groups.append(",".join(a_names[i:a_cut]) + "|" + ",".join(b_names[j:b_cut]))
-        i, j = a_cut, b_cut
-    return ";".join(groups)
+                b_inside.append(j)
+                j += 1
+                b_end = b_ends[j]
+        i, j = i + 1, j + 1
+    every = (np.arange(1, len(ends) + 1) for ends in (a_ends, b_ends))
+    return tuple(np.delete(cuts, np.array(inside, np.int64)) for cuts, inside in zip(every, (a_inside, b_inside)))
 
 
 class TokenizerPair:
@@ -91,26 +87,43 @@ class TokenizerPair:
         self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.a_sizes[list(ranks.values())] = list(map(len, ranks))
         self.b_sizes = np.array(list(map(len, self.b_bytes)))
-        self.names = list(map(str, range(max(len(self.a_sizes), len(self.b_sizes)))))
+        ids = range(max(len(self.a_sizes), len(self.b_sizes)))
+        self.names = [f"{i}{mark}" for i in ids for mark in MARKS]
 
     def _bytes_of_piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes.fromhex(piece[3:5]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def align(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, str, np.ndarray, np.ndarray]]:
-        """Of each text: its tokens of both kinds, groups, groups as text, and the ids that are linked."""
-        no_ids = np.zeros(0, np.int32)
-        name = self.names.__getitem__
-        for text, b_ids in zip(texts, self.b.encode([text or "" for text in texts], num_threads=1)):
-            spaced = " " + (text or "")
-            if not text or b"".join(map(self.b_bytes.__getitem__, b_ids)) != spaced.encode():
-                yield 0, 0, 0, "", no_ids, no_ids
-                continue
-            a_ids = self.a.encode_ordinary(spaced)
-            a, b = np.array(a_ids, np.int32), np.array(b_ids, np.int32)
-            a_cuts, b_cuts = common_cuts(np.cumsum(self.a_sizes[a]).tolist(), np.cumsum(self.b_sizes[b]).tolist())
-            groups = spell_groups(list(map(name, a_ids)), list(map(name, b_ids)), a_cuts, b_cuts)
-            yield len(a), len(b), len(a_cuts), groups, a[np.array(a_cuts) - 1], b[np.array(b_cuts) - 1]
+    def align(self, texts: list[str | None]) -> pa.RecordBatch:
+        """The columns of ``ALIGNED`` for each text. Both tokenizers end with each
+        text, so the texts are aligned as one."""
+        a_ids, b_ids, a_ends, b_ends = [], [], [0], [0]
+        for text, ids in zip(texts, self.b.encode([text or "" for text in texts], num_threads=1)):
+            if text and b"".join(map(self.b_bytes.__getitem__, ids)) == (" " + text).encode():
+                a_ids += self.a.encode_ordinary(" " + text)
+                b_ids += ids
+            a_ends.append(len(a_ids))
+            b_ends.append(len(b_ids))
+        a, b = np.array(a_ids, np.int32), np.array(b_ids, np.int32)
+        a_cuts, b_cuts = common_cuts(np.cumsum(self.a_sizes[a]).tolist(), np.cumsum(self.b_sizes[b]).tolist())
+        ends = np.searchsorted(a_cuts, a_ends, "right").astype(np.int32)
+        links = a[a_cuts - 1].astype(np.int64) << ID_BITS | b[b_cuts - 1]
+        parts = self.spell_groups(a, b, a_cuts, b_cuts)
+        part_ends = [i + j for i, j in zip(a_ends, b_ends)]
+        groups = ["".join(parts[begin:end])[:-1] for begin, end in zip(part_ends, part_ends[1:])]
+        columns = [pa.array(np.diff(n), pa.int64()) for n in (a_ends, b_ends, ends)]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(groups, pa.string()), pa.ListArray.from_arrays(ends, pa.array(links))], ["n_a", "n_b", "n_groups", "groups", "links"])
+
+    def spell_groups(self, a: np.ndarray, b: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> list[str]:
+        """All ids in the order of ``a1,a2|b1;a3|b2,b3;``, each with the mark after it."""
+        a_sizes, b_sizes = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+        marked_a, marked_b = a * len(MARKS), b * len(MARKS)
+        marked_a[a_cuts - 1] += MARKS.index("|")
+        marked_b[b_cuts - 1] += MARKS.index(";")
+        marked = np.empty(len(a) + len(b), np.int32)
+        marked[np.arange(len(a)) + np.repeat(b_cuts - b_sizes, a_sizes)] = marked_a
+        marked[np.arange(len(b)) + np.repeat(a_cuts, b_sizes)] = marked_b
+        return list(map(self.names.__getitem__, marked.tolist()))
 
 
 @lru_cache(maxsize=1)
@@ -125,7 +138,8 @@ def align(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     Tokenizer A (byte-level BPE, a ``.json`` file) reads the text after a space,
     tokenizer B (a sentencepiece model) puts that space there itself. Returns
     ``doc_id``, ``n_a`` and ``n_b`` (tokens), ``n_groups``, ``groups`` (ids as in
-    ``a1,a2|b1;a3|b2,b3``) and ``links`` (the ids that end together, in order).
+    ``a1,a2|b1;a3|b2,b3``) and ``links`` (the pairs of ids that end together, in
+    order; a pair is the number 2**32 * a + b).
 
     Special tokens that a text spells out are ordinary text. A text that is null
     or empty, or whose bytes B does not keep, has no tokens. Repeated rows are
@@ -137,11 +151,8 @@ def align(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         pair = tokenizer_pair(a_file, b_file)
         for batch in batches:
             for part in slices(batch):
-                n_a, n_b, n_groups, groups, a_links, b_links = zip(*pair.align(part.column("text").to_pylist()))
-                ends = np.cumsum([0, *map(len, a_links)]).astype(np.int32)
-                ids = pa.StructArray.from_arrays([np.concatenate(a_links), np.concatenate(b_links)], ["a", "b"])
-                columns = [part.column("doc_id"), *(pa.array(n, pa.int64()) for n in (n_a, n_b, n_groups)), pa.array(groups, pa.string()), pa.ListArray.from_arrays(ends, ids)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
+                aligned = pair.align(part.column("text").to_pylist())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *aligned.columns], ["doc_id", *aligned.schema.names])
 
     ship_package(docs.sparkSession)
     key = docs.schema["doc_id"].dataType.simpleString()
@@ -149,21 +160,24 @@ def align(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
-    """Pairs of ids that are linked anywhere: ``a``, ``b``, ``n_linked`` (links
-    that hold them) and ``is_best`` (no other ``a`` is linked with ``b`` more often).
+    """Pairs of ids that are linked anywhere: ``link``, its ids ``a`` and ``b``,
+    ``n_linked`` (how many links hold them) and ``is_best`` (no other ``a`` is
+    linked with ``b`` more often).
 
     Of two tokens that end together, the bytes of one end the other. So there are
     no more pairs than the tokens of both vocabularies have bytes, whatever the texts.
     """
-    counts = aligned.select(F.inline("links")).groupBy("a", "b").agg(F.count("*").alias("n_linked"))
-    most = F.max("n_linked").over(Window.partitionBy("b"))
-    return counts.withColumn("is_best", F.col("n_linked") == most)
+    counts = aligned.select(F.explode("links").alias("link")).groupBy("link").agg(F.count("*").alias("n_linked"))
+    a = F.shiftright("link", ID_BITS)
+    ids = counts.withColumns({"a": a.cast("int"), "b": (F.col("link") - F.shiftleft(a, ID_BITS)).cast("int")})
+    return ids.withColumn("is_best", F.col("n_linked") == F.max("n_linked").over(Window.partitionBy("b")))
 
 
 def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """``aligned``, which has a ``row_id`` of its own for each row, with ``n_links``,
     ``n_best`` (links whose pair is the best of its ``b``) and ``count_sum``
     (``n_linked`` over all links)."""
-    links = aligned.select("row_id", F.inline("links")).join(F.broadcast(counts), ["a", "b"])
-    rated = links.groupBy("row_id").agg(F.count("*").alias("n_links"), F.count_if("is_best").alias("n_best"), F.sum("n_linked").alias("count_sum"))
-    return aligned.join(rated, "row_id", "left").fillna(0, ["n_links", "n_best", "count_sum"])
+    links = aligned.select("row_id", F.explode("links").alias("link"))
+    known = links.join(F.broadcast(counts.select("link", "n_linked", "is_best")), "link")
+    rated = known.groupBy("row_id").agg(F.count("*").alias("n_links"), F.count_if("is_best").alias("n_best"), F.sum("n_linked").alias("count_sum"))
+    return aligned.drop("links").join(rated, "row_id", "left").fillna(0, ["n_links", "n_best", "count_sum"])
