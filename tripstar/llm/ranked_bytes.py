@@ -30,7 +30,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 TOKEN_BYTES = 4
 NO_MERGE = -1
 WORD_BITS = 256
-MEMO_PIECES = 250_000
+MEMO_PIECES = 500_000
 MEMO_LENGTH = 64
 
 
@@ -125,7 +125,7 @@ class RankedVocabulary(dict):
         following = array("i", np.arange(1, len(text) + 2, dtype=np.int32).tobytes())
         previous = array("i", np.arange(-1, len(text), dtype=np.int32).tobytes())
         pair = array("i", first_pairs.tobytes())
-        rank_of = self.ranks.get
+        rank_of, push = self.ranks.get, queue.push
 
         while (rank := queue.lowest()) != NO_MERGE:
             places = queue.bucket(rank)
@@ -143,14 +143,16 @@ class RankedVocabulary(dict):
                     joined = rank_of(text[place : following[end]], NO_MERGE)
                     if joined != NO_MERGE:
                         pair[place] = joined
-                        queue.push(joined, place)
-                        lowest = min(lowest, joined)
+                        push(joined, place)
+                        if joined < lowest:
+                            lowest = joined
                 if not is_bound[place]:
                     before = previous[place]
                     pair[before] = joined = rank_of(text[before:end], NO_MERGE)
                     if joined != NO_MERGE:
-                        queue.push(joined, before)
-                        lowest = min(lowest, joined)
+                        push(joined, before)
+                        if joined < lowest:
+                            lowest = joined
             if not places:
                 queue.drop(rank)
 
@@ -162,10 +164,11 @@ class RankedVocabulary(dict):
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of whole texts; a null text is an empty one."""
         split = [self.split(text or "") for text in texts]
-        unknown = list(set().union(*split) - self.keys())
+        used = set().union(*split)
+        unknown = [piece for piece in used if piece not in self]
         if len(self) + len(unknown) > MEMO_PIECES:
             self.clear()
-            unknown = list(set().union(*split))
+            unknown = list(used)
         spelled = [piece.encode() for piece in unknown]
         # A piece that is a token as a whole needs no merging.
         known = [(piece, self.ranks[name].to_bytes(TOKEN_BYTES, "little")) for piece, name in zip(unknown, spelled) if name in self.ranks]
