@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstar.llm.common import ship_package, stored
+from tripstar.llm.common import ship_package, slices, stored
 from tripstar.llm.word_tokenizer import word_tokenizer
 
 TOKEN_BYTES = 4
@@ -28,15 +28,17 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFrame
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_file)
-        end = end_id.to_bytes(TOKEN_BYTES, "little")
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            tokens = [tokenizer.encode(text.as_py()) + end for text in batch.column("text")]
-            counts = np.array([len(ids) // TOKEN_BYTES for ids in tokens], np.int64)
-            ends = before + np.cumsum(counts)
+        for batch in (part for batch in batches for part in slices(batch)):
+            ids, bounds = tokenizer.encode(batch.column("text"))
+            tokens = np.insert(ids, bounds[1:], end_id).tobytes()
+            bounds += np.arange(len(bounds))
+            cuts = (bounds * TOKEN_BYTES).tolist()
+            counts = np.diff(bounds)
+            ends = before + bounds[1:]
             columns = {
                 "doc_id": batch.column("doc_id"),
-                "tokens": pa.array(tokens, pa.binary()),
+                "tokens": pa.array([tokens[begin:end] for begin, end in zip(cuts, cuts[1:])], pa.binary()),
                 "doc_tokens": counts,
                 "part": np.full(len(counts), part, np.int32),
                 "before": ends - counts,
