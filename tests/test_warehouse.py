@@ -41,7 +41,7 @@ def _ingest(spark, wh, rows, batch):
 
 
 def _audit(wh, batch):
-    rows = wh.table("load_audit").where(F.col("batch_id") == batch).collect()
+    rows = wh.audit().where(F.col("batch_id") == batch).collect()
     return {r["step"]: r["row_count"] for r in rows}
 
 
@@ -54,13 +54,13 @@ def _snapshot(wh):
 def test_two_batches(spark, wh):
     _ingest(spark, wh, BATCH_1, 1)
     load(wh, [1])
-    assert _audit(wh, 1) == {"ingested": 5, "rejected": 1, "new_regions": 2, "new_datasources": 3,
+    assert _audit(wh, 1) == {"ingested": 5, "accepted": 4, "rejected": 1, "new_regions": 2, "new_datasources": 3,
                              "new_trip_groups": 3, "facts": 4}
     regions = {r["region"]: r["region_id"] for r in wh.table("dim_region").collect()}
     assert regions == {"Lisbon": 1, "Oslo": 2}
     _ingest(spark, wh, BATCH_2, 2)
     load(wh, [2])
-    assert _audit(wh, 2) == {"ingested": 3, "rejected": 0, "new_regions": 1, "new_datasources": 0,
+    assert _audit(wh, 2) == {"ingested": 3, "accepted": 3, "rejected": 0, "new_regions": 1, "new_datasources": 0,
                              "new_trip_groups": 1, "facts": 3}
     regions = {r["region"]: r["region_id"] for r in wh.table("dim_region").collect()}
     assert regions == {"Lisbon": 1, "Oslo": 2, "Sydney": 3}
@@ -68,11 +68,13 @@ def test_two_batches(spark, wh):
     assert facts.count() == 7 and facts.select("trip_id").distinct().count() == 7
     assert wh.table("staging_trips").count() == 0
 
+    audit = _audit(wh, 2)
     before = _snapshot(wh), sorted(tuple(r) for r in wh.table("fact_trips").collect())
     _ingest(spark, wh, BATCH_2, 2)
     load(wh, [2])
     after = _snapshot(wh), sorted(tuple(r) for r in wh.table("fact_trips").collect())
     assert before == after
+    assert _audit(wh, 2) == audit  # a replay keeps the members that the batch brought first
 
 
 def test_existing_members_keep_their_keys(spark, wh):
@@ -139,16 +141,29 @@ def test_stored_definition_decides_the_columns(spark, wh):
                 ("trip_ts", "timestamp_ntz"), ("datasource", "string"), ("batch_id", "bigint")]
     stored = wh.definition("staging_trips").orderBy("position").collect()
     assert [(r.column_name, r.data_type) for r in stored] == expected
-    path = wh.path("table_definitions")
-    changed = spark.createDataFrame(spark.read.parquet(path).collect()).replace("datasource", "sender", "column_name")
-    changed.write.mode("overwrite").parquet(path)
+    spark.sql(f"ALTER TABLE {wh.name('staging_trips')} ADD COLUMNS (sender string)")
     reopened = Warehouse(spark, wh.root).create()
-    assert reopened.table("staging_trips").columns[4] == "sender"
+    assert "sender" in reopened.table("staging_trips").columns
     assert "sender" in [r.column_name for r in reopened.definition("staging_trips").collect()]
 
 
+def test_other_readers_see_the_same_rows(spark, wh):
+    _ingest(spark, wh, BATCH_1, 1)
+    _ingest(spark, wh, BATCH_2, 2)
+    wh.clear_batches("staging_trips", [1])
+    assert spark.read.parquet(wh.path("staging_trips")).count() == 3
+
+
+def test_folders_are_taken_over_by_a_new_catalogue(spark, wh):
+    _ingest(spark, wh, BATCH_1, 1)
+    load(wh)
+    before = _snapshot(wh)
+    spark.sql(f"DROP DATABASE {wh.database} CASCADE")
+    assert _snapshot(Warehouse(spark, wh.root).create()) == before
+
+
 def test_unreadable_table_is_an_error(spark, wh):
-    os.makedirs(wh.path("dim_region"))
+    os.makedirs(wh.path("dim_region"), exist_ok=True)
     with open(os.path.join(wh.path("dim_region"), "part-0.parquet"), "w", encoding="utf-8") as file:
         file.write("made up for this test: not a Parquet file")
     with pytest.raises(Exception):
@@ -169,4 +184,4 @@ def test_members_load_once_without_staging(spark, wh, dimension):
     before = sorted(wh.table(f"dim_{dimension}").collect())
     assert load_members(wh, trips, dimension).count() == 0
     assert sorted(wh.table(f"dim_{dimension}").collect()) == before
-    assert not wh.exists("staging_trips")
+    assert wh.table("staging_trips").isEmpty()

@@ -56,14 +56,15 @@ def latest_datasource_in_top_regions(trips: DataFrame, k: int = 2) -> DataFrame:
     """Datasource of the latest trip within the k busiest regions, one row.
 
     One scan: trips are reduced to one row per (region, datasource) with its
-    count and latest time; region ranking and the latest datasource are then
-    taken from that small table."""
+    count and latest time. Windows over that small table add up the regions and
+    rank them."""
     pairs = trips.groupBy("region", "datasource").agg(
         n_rows().alias("n"), F.max("trip_ts").alias("last_seen")
     )
-    top = rank_regions(pairs.groupBy("region").agg(F.sum("n").alias("qty_trips")), k).select("region")
+    totals = pairs.withColumn("qty_trips", F.sum("n").over(Window.partitionBy("region")))
+    ranked = totals.withColumn("rank", F.dense_rank().over(Window.orderBy(F.desc("qty_trips"), F.asc("region"))))
     return (
-        pairs.join(F.broadcast(top), "region", "left_semi")
+        ranked.where(F.col("rank") <= k)
         .groupBy("datasource")
         .agg(F.max("last_seen").alias("last_seen"))
         .orderBy(F.desc("last_seen"), F.asc("datasource"))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.names import RegionsParam
 from tripstar.operators import aggregates, estimates, rankings, reports
-from tripstar.operators.conform import TRIP_COLUMNS, rejected_rows
+from tripstar.operators.conform import TRIP_COLUMNS
 from tripstar.operators.features import trip_groups, with_time_of_day, with_trip_group, with_trip_week
 from tripstar.operators.filters import DEFAULT_POLYGON, datasource_filter, polygon_filter, region_filter
 from tripstar.plans.reference_sql import with_trips
-from tripstar.sources.tables import raw_rows, trips as load_trips
+from tripstar.sources.tables import raw_rows, read_table, trips as load_trips
 from tripstar.functions.wkt import point_coordinates
 
 DEFAULT_DATASOURCE = "cheap_mobile"
@@ -33,11 +33,6 @@ def conform_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 CONFORM_TRIP_ROWS_SQL = with_trips("SELECT * FROM trips")
 
 
-def rejected_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invalid rows of trip_rows with their text and a reason."""
-    return rejected_rows(raw_rows(spark, tables_dir))
-
-
 def parse_trip_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four decimal coordinates per raw row, each point parsed on its own."""
     raw = raw_rows(spark, tables_dir)
@@ -347,6 +342,36 @@ WEEKLY_REGION_REPORT_SQL = with_trips(
 )
 
 
+def datasource_weekly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which datasources carry which regions, week by week."""
+    return reports.datasource_share(load_trips(spark, tables_dir))
+
+
+DATASOURCE_WEEKLY_SHARE_SQL = with_trips(
+    """SELECT region, datasource, trip_week, week_start, week_end, count(*) AS qty_trips,
+              CAST(sum(count(*)) OVER (PARTITION BY region, week_start) AS BIGINT) AS region_trips,
+              count(*) / sum(count(*)) OVER (PARTITION BY region, week_start) AS share
+       FROM grouped_trips GROUP BY region, datasource, trip_week, week_start, week_end"""
+)
+
+
+def weekly_report_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far published weeks moved because of trips that landed later."""
+    return reports.restatements(load_trips(spark, tables_dir), read_table(spark, tables_dir, "trip_files"))
+
+
+WEEKLY_REPORT_RESTATEMENTS_SQL = with_trips(
+    """, counted AS (
+         SELECT region, trip_week, week_start, week_end,
+                count(*) FILTER (WHERE landed_at < CAST(week_end + 1 AS TIMESTAMP)) AS first_qty_trips,
+                count(*) AS qty_trips, max(landed_at) AS last_changed_at
+         FROM grouped_trips LEFT JOIN trip_files USING (file_id) GROUP BY region, trip_week, week_start, week_end)
+       SELECT region, trip_week, week_start, week_end, first_qty_trips, round(first_qty_trips / 7, 2) AS first_avg_trips,
+              qty_trips, round(qty_trips / 7, 2) AS avg_trips, last_changed_at
+       FROM counted"""
+)
+
+
 def weekly_polygon_report(spark: SparkSession, tables_dir: str, vertices=DEFAULT_POLYGON) -> DataFrame:
     return reports.weekly_in_polygon(load_trips(spark, tables_dir), vertices)
 

@@ -10,13 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.operators import aggregates, rankings, reports
+from tripstar.functions.validation import RAW_FIELDS
+from tripstar.operators import aggregates, quality, rankings, reports
 from tripstar.plans import trip_queries
+from tripstar.plans.quality_queries import RESENT_FILES_SQL
+from tripstar.plans.reference_sql import TRIPS_CTE, with_trips
 from tripstar.session import new_scratch_dir
 from tripstar.sources.tables import read_table
-from tripstar.warehouse.ingest import ingest, valid_rows
+from tripstar.warehouse import corrections
+from tripstar.warehouse.ingest import ingest, quarantine, valid_rows
 from tripstar.warehouse.layout import DIMENSIONS, Warehouse, seed_dimensions
-from tripstar.warehouse.load import fact_view, group_member_text, load, load_members, staged_trips
+from tripstar.warehouse.load import LOAD_STEPS, fact_view, first_batches, group_member_text, load, load_members, staged_trips, weekly_counts
+from tripstar.warehouse.profile import profile_tables
 
 
 def new_warehouse(spark: SparkSession, tables_dir: str, seeded: bool = True) -> Warehouse:
@@ -52,6 +57,13 @@ def ingest_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.table("staging_trips")
 
 
+def rejected_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine table after the invalid rows of every delivery were written to it."""
+    wh = new_warehouse(spark, tables_dir, seeded=False)
+    quarantine(wh, read_table(spark, tables_dir, "trip_rows"))
+    return wh.table("rejected_trips").select(F.col("batch_id").alias("file_id"), *RAW_FIELDS, "reject_reason")
+
+
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact table after ingesting and loading every delivery, joined to its dimensions."""
     return fact_view(loaded_warehouse(spark, tables_dir))
@@ -96,7 +108,6 @@ def load_in_arrival_order(spark: SparkSession, tables_dir: str) -> Warehouse:
 def load_files_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final dimension members with the delivery that first brought each."""
     wh = load_in_arrival_order(spark, tables_dir)
-    log = wh.table("member_log").select("dimension", "member_id", F.col("batch_id").alias("first_batch_id"))
     parts = []
     for dimension, (table, key) in DIMENSIONS.items():
         dim = wh.table(table)
@@ -105,7 +116,7 @@ def load_files_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
             dim.select(F.lit(dimension).alias("dimension"), member.alias("member"), F.col(key).alias("member_id"))
         )
     members = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return members.join(log, ["dimension", "member_id"], "left").select(
+    return members.join(first_batches(wh), ["dimension", "member_id"], "left").select(
         "dimension", "member", "member_id", "first_batch_id"
     )
 
@@ -113,7 +124,71 @@ def load_files_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit rows (batch, step, count) of a delivery-by-delivery load."""
     wh = load_in_arrival_order(spark, tables_dir)
-    return wh.audit().select("batch_id", "step", "row_count")
+    return wh.audit().where(F.col("step").isin(*LOAD_STEPS)).select("batch_id", "step", "row_count")
+
+
+def load_step_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each step of one load of all deliveries began and ended, and the rows it handled."""
+    steps = loaded_warehouse(spark, tables_dir).audit().where(F.col("step").isin(*LOAD_STEPS) & (F.col("step") != "rejected"))
+    return steps.groupBy("step").agg(F.sum("row_count").alias("row_count"), F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"))
+
+
+def profile_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type, nulls and distinct values of every column after a load of all deliveries."""
+    return profile_tables(loaded_warehouse(spark, tables_dir), ["dim_region", "dim_datasource", "dim_trip_group", "fact_trips", "staging_trips"])
+
+
+def merge_region_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The region dimension after merging spellings that differ in case or accents, with the facts of each member."""
+    wh = loaded_warehouse(spark, tables_dir)
+    members = corrections.merge_region_spellings(wh)
+    trips = wh.table("fact_trips").groupBy("region_id").agg(F.count("*").alias("qty_trips"))
+    return members.join(trips, "region_id", "left").fillna(0, ["qty_trips"])
+
+
+def reload_repaired_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The facts gained by repairing quarantined rows after a load of all deliveries."""
+    added = corrections.reload_repaired_rows(loaded_warehouse(spark, tables_dir))
+    return added.select("batch_id", "region", "datasource", "trip_ts", "origin_lon", "origin_lat", "dest_lon", "dest_lat")
+
+
+# The trips of all rows after repair, without those that needed none.
+_ORIGINAL_TRIPS = TRIPS_CTE.replace("FROM trip_rows", "FROM main.trip_rows")
+_REPAIRED_TIME = r"""
+  regexp_replace(regexp_replace(regexp_replace(datetime, '^([0-9/-]+)T([0-9:.]+)$', '\1 \2'),
+    '^(.* [0-9]{2}:[0-9]{2}:[0-9]{2})\.[0-9]+$', '\1'),
+    '^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})$', '\3-\2-\1 \4:00')"""
+_REPAIRED_POINT = r"regexp_replace(regexp_replace({}, '^[Pp][Oo][Ii][Nn][Tt] ?\(', 'POINT ('), '([0-9]),([0-9])', '\1.\2', 'g')"
+_REPAIRED_COLUMNS = "batch_id, region, datasource, trip_ts, origin_lon, origin_lat, dest_lon, dest_lat"
+RELOAD_REPAIRED_REJECTS_SQL = f"""
+WITH trip_rows AS (
+  SELECT file_id, region, {_REPAIRED_POINT.format("origin_coord")} AS origin_coord,
+         {_REPAIRED_POINT.format("destination_coord")} AS destination_coord, {_REPAIRED_TIME} AS datetime, datasource
+  FROM main.trip_rows),
+{TRIPS_CTE}
+SELECT {_REPAIRED_COLUMNS.replace("batch_id", "file_id AS batch_id")} FROM trips
+EXCEPT ALL
+SELECT * FROM (WITH {_ORIGINAL_TRIPS} SELECT {_REPAIRED_COLUMNS.replace("batch_id", "file_id AS batch_id")} FROM trips)
+"""
+
+
+def keep_weekly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored weekly counts after deliveries were loaded one by one, the first
+    one again, and those that only resend an earlier file were withdrawn."""
+    wh = load_in_arrival_order(spark, tables_dir)
+    files, rows = read_table(spark, tables_dir, "trip_files"), read_table(spark, tables_dir, "trip_rows")
+    first = files.orderBy("landed_at", "file_id").select("file_id").limit(1)
+    corrections.correct_deliveries(wh, rows.join(first, "file_id", "left_semi"), first)
+    corrections.correct_deliveries(wh, rows.where("false"), quality.resent_files(files, rows).select("file_id"))
+    return weekly_counts(wh)
+
+
+KEEP_WEEKLY_COUNTS_SQL = with_trips(
+    f"""SELECT file_id AS batch_id, region, trip_week, week_start, week_end, count(*) AS qty_trips
+        FROM grouped_trips
+        WHERE file_id IN (SELECT file_id FROM trip_files) AND file_id NOT IN (SELECT file_id FROM ({RESENT_FILES_SQL}))
+        GROUP BY ALL"""
+)
 
 
 def _table_counts(wh: Warehouse) -> dict[str, int]:

@@ -5,7 +5,7 @@ Each delivery is one batch (``batch_id`` = its ``file_id``). Valid rows go to
 to ``rejected_trips`` with their five texts and a reason. Both writes replace
 the batch's partition, so ingesting a delivery again never stages it twice.
 A batch of the ingest that no longer has valid or invalid rows loses those of
-its earlier delivery. The audit gets the rows read and rejected per batch.
+its earlier delivery. The audit gets the rows read, accepted and rejected per batch.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.functions.validation import RAW_FIELDS, reject_reason
-from tripstar.operators.conform import raw_trip_rows, typed_columns, valid_row
+from tripstar.operators.conform import raw_trip_rows, rejected_rows, typed_columns, valid_row
 from tripstar.session import checkpoint_root
 from tripstar.sources.sizing import spread_if_coarse
 from tripstar.warehouse.layout import Warehouse
@@ -65,19 +65,21 @@ def ingest(wh: Warehouse, raw: DataFrame, batch_ids: DataFrame) -> DataFrame:
         classified.unpersist()
     wh.clear_empty_batches("staging_trips", batches, counts.where("read > rejected"))
     wh.clear_empty_batches("rejected_trips", batches, counts.where("rejected > 0"))
-    audit = audit_rows(batches, counts, started).checkpoint(eager=True)
+    audit = audit_rows(batches, counts, started, dt.datetime.now()).checkpoint(eager=True)
     wh.append(audit, "load_audit")
     return audit
 
 
-def audit_rows(batches: DataFrame, counts: DataFrame, started: dt.datetime) -> DataFrame:
-    """'ingested' and 'rejected' audit rows of the given batches, from the rows
-    that were read (deliveries without rows count 0)."""
+def audit_rows(batches: DataFrame, counts: DataFrame, started: dt.datetime, ended: dt.datetime) -> DataFrame:
+    """'ingested', 'accepted' and 'rejected' audit rows of the given batches, from
+    the rows that were read (deliveries without rows count 0)."""
     counts = batches.join(counts, "batch_id", "left").fillna(0)
-    steps = F.array(
-        F.struct(F.lit("ingested").alias("step"), F.col("read").alias("row_count")),
-        F.struct(F.lit("rejected").alias("step"), F.col("rejected").alias("row_count")),
-    )
-    return counts.select("batch_id", F.inline(steps)).withColumns(
-        {"started_at": F.lit(started), "ended_at": F.current_timestamp()}
-    )
+    steps = {"ingested": F.col("read"), "accepted": F.col("read") - F.col("rejected"), "rejected": F.col("rejected")}
+    rows = F.array(*[F.struct(F.lit(step).alias("step"), n.alias("row_count")) for step, n in steps.items()])
+    return counts.select("batch_id", F.inline(rows)).withColumns({"started_at": F.lit(started), "ended_at": F.lit(ended)})
+
+
+def quarantine(wh: Warehouse, raw: DataFrame) -> None:
+    """Write only the invalid rows of ``raw``, each under its delivery's batch."""
+    rejected = rejected_rows(raw_trip_rows(raw)).withColumnRenamed("file_id", "batch_id")
+    wh.replace_batches(rejected, "rejected_trips")

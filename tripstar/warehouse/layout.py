@@ -1,16 +1,19 @@
-"""Warehouse tables, their schemas and basic reads and writes."""
+"""Warehouse tables: their columns, and basic reads and writes.
+
+The tables are kept in Spark's catalogue, in a database of the warehouse's own,
+as Parquet folders below the warehouse's root. So ``SHOW TABLES``, ``DESCRIBE``
+and any reader of the folders see the same tables as this module.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-# Table name -> (Spark DDL schema, partition column or None).
+# Table name -> (columns as Spark DDL, partition column or None). A partition column comes last.
 TABLES: dict[str, tuple[str, str | None]] = {
     "staging_trips": (
         "region string, origin_coord string, destination_coord string, trip_ts timestamp_ntz, "
@@ -35,20 +38,25 @@ TABLES: dict[str, tuple[str, str | None]] = {
         "batch_id bigint",
         "batch_id",
     ),
-    # Key range given to each batch load (append-only; the latest row of a
-    # batch is its current range), so a reloaded batch keeps its trip ids.
-    "fact_batches": ("batch_id bigint, first_trip_id bigint, row_count bigint, loaded_at timestamp", None),
-    # Which batch first brought each dimension member.
-    "member_log": ("dimension string, member string, member_id bigint, batch_id bigint", None),
+    # Trips of each batch by region and ISO week, kept current with the facts.
+    "weekly_counts": (
+        "region_id bigint, trip_week int, week_start date, week_end date, qty_trips bigint, batch_id bigint",
+        "batch_id",
+    ),
+    # Key range given to the facts of a batch (append-only; the latest row of a
+    # batch and origin is its current range), so rows loaded again keep their ids.
+    # The origin is 'landed', or names a set of repaired rows.
+    "fact_batches": ("batch_id bigint, origin string, first_trip_id bigint, row_count bigint, loaded_at timestamp", None),
+    # Which batch first brought each dimension member (the latest row of a member id counts).
+    "member_log": ("dimension string, member string, member_id bigint, batch_id bigint, logged_at timestamp", None),
+    # Spellings of merged regions and the member that stands for them (the latest row of a spelling counts).
+    "region_aliases": ("region string, region_id bigint, merged_at timestamp", None),
     "load_audit": (
         "batch_id bigint, step string, row_count bigint, started_at timestamp, ended_at timestamp",
         None,
     ),
 }
 
-# A column that every row of a table by batches has; only the mark of an emptied batch lacks it.
-NEVER_NULL = {"staging_trips": "trip_ts", "rejected_trips": "reject_reason", "fact_trips": "trip_id"}
-
 DIMENSIONS = {
     "region": ("dim_region", "region_id"),
     "datasource": ("dim_datasource", "datasource_id"),
@@ -63,61 +71,38 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    @property
+    def database(self) -> str:
+        """The catalogue's name for this warehouse, which follows from its root."""
+        return "tripstar_" + hashlib.sha256(self.root.rstrip("/").encode()).hexdigest()[:16]
+
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def name(self, table: str) -> str:
+        return f"{self.database}.{table}"
+
     def create(self) -> "Warehouse":
-        """Store the columns of every table, unless the warehouse has them already."""
-        columns = [
-            (name, position, field.name, field.dataType.simpleString())
-            for name, (ddl, _) in TABLES.items()
-            for position, field in enumerate(StructType.fromDDL(ddl), 1)
-        ]
-        definitions = self.spark.createDataFrame(columns, "table_name string, position int, column_name string, data_type string")
-        definitions.coalesce(1).write.mode("ignore").parquet(self.path("table_definitions"))
+        """Enter every table in the catalogue unless it is there. Folders that hold
+        rows already, from a session with another catalogue, are taken over."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        for table, (columns, partition) in TABLES.items():
+            if not self.spark.catalog.tableExists(self.name(table)):
+                by = f"PARTITIONED BY ({partition})" if partition else ""
+                self.spark.sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet {by} LOCATION '{self.path(table)}'")
+                if partition:
+                    self.append(self.table(table).limit(0), table)  # makes the folder
+                    self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
         return self
 
-    def definition(self, name: str) -> DataFrame:
-        """``position``, ``column_name`` and ``data_type`` of a table's columns, as
-        the warehouse stores them. Reads none of the table's rows."""
-        stored = self.spark.read.parquet(self.path("table_definitions"))
-        return stored.where(F.col("table_name") == name).drop("table_name")
-
-    @cached_property
-    def schemas(self) -> dict[str, StructType]:
-        """The stored columns of each table."""
-        self.create()
-        columns = self.spark.read.parquet(self.path("table_definitions")).orderBy("table_name", "position").collect()
-        return {
-            name: StructType.fromDDL(", ".join(f"{c.column_name} {c.data_type}" for c in columns if c.table_name == name))
-            for name in TABLES
-        }
-
     def table(self, name: str) -> DataFrame:
-        """The stored table, read with its stored columns (fresh file listing).
-        A table without rows yet is empty; one that cannot be read is an error."""
-        if not self.exists(name):
-            return self.spark.createDataFrame([], self.schemas[name])
-        stored = self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
-        return stored.where(F.col(NEVER_NULL[name]).isNotNull()) if name in NEVER_NULL else stored
-
-    def exists(self, name: str) -> bool:
-        """Whether the table's folder exists; decided while planning the read
-        (the file listing), without running a job."""
-        try:
-            self.spark.read.schema(self.schemas[name]).parquet(self.path(name))
-            return True
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return False
-
-    def _write(self, df: DataFrame, name: str, mode: str) -> None:
-        partition = TABLES[name][1]
-        writer = df.select(*self.schemas[name].fieldNames()).write.mode(mode)
-        if partition:
-            writer = writer.partitionBy(partition)
-        writer.parquet(self.path(name))
+        """The stored table. One that cannot be read is an error, not an empty table."""
+        return self.spark.table(self.name(name))
+
+    def definition(self, name: str) -> DataFrame:
+        """``position``, ``column_name`` and ``data_type`` of the stored table's columns. Reads no rows."""
+        columns = [(i, field.name, field.dataType.simpleString()) for i, field in enumerate(self.table(name).schema, 1)]
+        return self.spark.createDataFrame(columns, "position int, column_name string, data_type string")
 
     def audit(self) -> DataFrame:
         """The latest audit row of each batch and step; a repeated load adds rows to the log."""
@@ -125,21 +110,27 @@ class Warehouse:
         return self.table("load_audit").groupBy("batch_id", "step").agg(latest).select("batch_id", "step", "latest.*")
 
     def append(self, df: DataFrame, name: str) -> None:
-        self._write(df, name, "append")
+        df.select(*self.table(name).columns).write.insertInto(self.name(name))
 
     def replace_batches(self, df: DataFrame, name: str) -> None:
         """Replace the partitions of the batches present in ``df`` and keep all
-        other batches (dynamic partition overwrite)."""
-        partition = TABLES[name][1]
-        if not partition:
-            raise ValueError(f"{name} is not partitioned")
+        other batches (dynamic partition overwrite). ``df`` may read the table."""
         (
-            df.select(*self.schemas[name].fieldNames())
+            df.select(*self.table(name).columns)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
+            .partitionBy(TABLES[name][1])
             .parquet(self.path(name))
         )
+        self.spark.sql(f"ALTER TABLE {self.name(name)} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(self.name(name))
+
+    def replace_table(self, df: DataFrame, name: str) -> None:
+        """Replace a small table without partitions. Its new rows are first written
+        beside it, so they are not lost if the second write stops."""
+        copy = self.path(f"{name}_new")
+        df.select(*self.table(name).columns).write.mode("overwrite").parquet(copy)
+        self.spark.read.schema(self.table(name).schema).parquet(copy).write.insertInto(self.name(name), overwrite=True)
 
     def clear_empty_batches(self, name: str, named: DataFrame, filled: DataFrame) -> None:
         """Empty the batches that ``named`` lists and ``filled`` has no rows of.
@@ -148,17 +139,16 @@ class Warehouse:
         self.clear_batches(name, [row["batch_id"] for row in stale.collect()])
 
     def clear_batches(self, name: str, batch_ids: list[int]) -> None:
-        """Empty the given batches in one write that touches no other batch,
-        also not one that is written meanwhile. Each emptied partition keeps
-        one row of nulls, which ``table`` leaves out."""
-        if batch_ids and self.exists(name):
-            emptied = self.spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id bigint")
-            nulls = {f.name: F.lit(None).cast(f.dataType) for f in self.schemas[name] if f.name != "batch_id"}
-            self.replace_batches(emptied.withColumns(nulls), name)
+        """Empty the given batches. No other batch is touched, also not one that is
+        written meanwhile."""
+        columns = [f for f in self.table(name).schema if f.name != "batch_id"]
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in columns)
+        for batch_id in batch_ids:
+            self.spark.sql(f"INSERT OVERWRITE {self.name(name)} PARTITION (batch_id = {int(batch_id)}) SELECT {nothing} WHERE false")
 
 
 def seed_dimensions(wh: Warehouse, regions: DataFrame, datasources: DataFrame, groups: DataFrame) -> None:
     """Start an empty warehouse from existing dimension tables."""
     for df, name in ((regions, "dim_region"), (datasources, "dim_datasource"), (groups, "dim_trip_group")):
-        if not wh.exists(name):
+        if wh.table(name).isEmpty():
             wh.append(df, name)

@@ -8,7 +8,8 @@ Retries are safe at every step:
 
 - A dimension append only adds members its anti join still finds missing,
   and the new keyed rows are checkpointed before the append, so a rerun adds
-  nothing twice.
+  nothing twice. Which batch brought a member is logged before the member is
+  added, so no member lacks its batch.
 - Facts are written with a dynamic partition overwrite of their batches.
   Each batch's key range is kept in ``fact_batches``; a batch loaded again
   with the same row count gets the same range, so its trip ids do not
@@ -28,15 +29,20 @@ from pyspark.sql import functions as F
 from tripstar.functions.grid import GROUP_KEY, cell_text
 from tripstar.functions.wkt import point_lat, point_lon
 from tripstar.operators.dimensions import keyed_rows, max_key
+from tripstar.functions.temporal import with_week
 from tripstar.operators.features import with_trip_group
 from tripstar.warehouse.layout import DIMENSIONS, Warehouse
 
 STEPS = ("regions", "datasources", "trip_groups", "facts", "audit", "clear")
 
+# Steps of the audit that make up the load of a delivery.
+LOAD_STEPS = ("ingested", "rejected", "new_regions", "new_datasources", "new_trip_groups", "facts")
+
 FACT_VALUES = [
     "trip_ts", "region_id", "datasource_id", "trip_group_id",
     "origin_lon", "origin_lat", "dest_lon", "dest_lat",
 ]
+LANDED = "landed"
 # Facts of a batch are numbered in so many parts at once.
 ID_BUCKETS = 1024
 # Copies of a fact are written out in blocks of so many.
@@ -62,75 +68,73 @@ def group_member_text() -> F.Column:
     )
 
 
-def _load_names(wh: Warehouse, trips: DataFrame, dimension: str, name_col: str, key_col: str) -> DataFrame:
-    dim_table = f"dim_{dimension}"
-    dim = wh.table(dim_table)
-    new = (
-        trips.groupBy(name_col)
-        .agg(F.min("batch_id").alias("batch_id"))
-        .join(dim.select(name_col), name_col, "left_anti")
-    )
-    keyed, added = keyed_rows(new, key_col, [name_col], max_key(dim, key_col))
-    if not added:
-        return keyed
-    wh.append(keyed.select(key_col, name_col), dim_table)
-    wh.append(
-        keyed.select(F.lit(dimension).alias("dimension"), F.col(name_col).alias("member"),
-                     F.col(key_col).alias("member_id"), "batch_id"),
-        "member_log",
-    )
-    return keyed
-
-
-def _load_groups(wh: Warehouse, trips: DataFrame) -> DataFrame:
-    dim = wh.table("dim_trip_group")
-    new = (
-        trips.groupBy(*GROUP_KEY)
-        .agg(F.min("batch_id").alias("batch_id"))
-        .join(dim.select(*GROUP_KEY), GROUP_KEY, "left_anti")
-    )
-    keyed, added = keyed_rows(new, "trip_group_id", GROUP_KEY, max_key(dim, "trip_group_id"))
-    if not added:
-        return keyed
-    wh.append(keyed.select("trip_group_id", *GROUP_KEY), "dim_trip_group")
-    wh.append(
-        keyed.select(F.lit("trip_group").alias("dimension"), group_member_text().alias("member"),
-                     F.col("trip_group_id").alias("member_id"), "batch_id"),
-        "member_log",
-    )
-    return keyed
+def region_names(wh: Warehouse) -> DataFrame:
+    """``region`` and ``region_id`` of every known spelling: the members, and the
+    spellings that were merged into one."""
+    latest = F.max_by("region_id", "merged_at").alias("region_id")
+    aliases = wh.table("region_aliases").groupBy("region").agg(latest)
+    members = wh.table("dim_region").select("region", "region_id")
+    return members.unionByName(aliases.join(members, "region", "left_anti"))
 
 
 def load_members(wh: Warehouse, trips: DataFrame, dimension: str) -> DataFrame:
     """Add the members of a dimension that ``trips`` has and the warehouse lacks,
     and return them. Loading the same trips again adds none."""
-    if dimension == "trip_group":
-        return _load_groups(wh, trips)
-    return _load_names(wh, trips, dimension, dimension, DIMENSIONS[dimension][1])
+    table, key = DIMENSIONS[dimension]
+    names = GROUP_KEY if dimension == "trip_group" else [dimension]
+    dim = wh.table(table)
+    known = region_names(wh) if dimension == "region" else dim
+    new = trips.groupBy(*names).agg(F.min("batch_id").alias("batch_id")).join(known.select(*names), names, "left_anti")
+    keyed, added = keyed_rows(new, key, names, max_key(dim, key))
+    if added:
+        member = group_member_text() if dimension == "trip_group" else F.col(dimension)
+        log = keyed.select(F.lit(dimension).alias("dimension"), member.alias("member"), F.col(key).alias("member_id"), "batch_id")
+        wh.append(log.withColumn("logged_at", F.lit(dt.datetime.now())), "member_log")
+        wh.append(keyed, table)
+    return keyed
+
 
+def first_batches(wh: Warehouse) -> DataFrame:
+    """``dimension``, ``member_id`` and ``first_batch_id`` of the members that loads
+    have added. The log may also hold members that a stopped load did not come to add."""
+    log = wh.table("member_log").groupBy("dimension", "member_id").agg(F.max_by("batch_id", "logged_at").alias("first_batch_id"))
+    ids = [wh.table(table).select(F.lit(dimension).alias("dimension"), F.col(key).alias("member_id")) for dimension, (table, key) in DIMENSIONS.items()]
+    return log.join(ids[0].unionByName(ids[1]).unionByName(ids[2]), ["dimension", "member_id"], "left_semi")
 
-def _batch_bases(wh: Warehouse, counts: dict[int, int]) -> dict[int, int]:
-    """Key base of each batch: its earlier range when it was loaded before
-    with the same row count, otherwise a fresh range after every used id.
-    Only the ranges of the batches in this load and one maximum are read."""
+
+def _batch_bases(wh: Warehouse, counts: dict[tuple[int, str], int]) -> dict[tuple[int, str], int]:
+    """Key base for the facts of each batch and origin: the earlier range when as
+    many were loaded before, otherwise a fresh range after every used id. Only
+    the ranges of the batches in this load and one maximum are read."""
     known = wh.table("fact_batches")
-    latest = known.where(F.col("batch_id").isin(list(counts))).groupBy("batch_id").agg(
+    latest = known.where(F.col("batch_id").isin([batch for batch, _ in counts])).groupBy("batch_id", "origin").agg(
         F.max_by(F.struct("first_trip_id", "row_count"), "loaded_at").alias("r")
     )
-    ranges = {r["batch_id"]: (r["r"]["first_trip_id"], r["r"]["row_count"]) for r in latest.collect()}
+    ranges = {(r["batch_id"], r["origin"]): (r["r"]["first_trip_id"], r["r"]["row_count"]) for r in latest.collect()}
     last_used = known.agg(F.max(F.col("first_trip_id") + F.col("row_count") - 1)).first()[0]
     next_free = (last_used or 0) + 1
     bases = {}
-    for batch_id in sorted(counts):
-        n = counts[batch_id]
-        if batch_id in ranges and ranges[batch_id][1] == n:
-            bases[batch_id] = ranges[batch_id][0] - 1
+    for key in sorted(counts):
+        n = counts[key]
+        if key in ranges and ranges[key][1] == n:
+            bases[key] = ranges[key][0] - 1
         else:
-            bases[batch_id] = next_free - 1
+            bases[key] = next_free - 1
             next_free += n
     return bases
 
 
+def reserve_ids(wh: Warehouse, counts: dict[tuple[int, str], int]) -> DataFrame:
+    """Give the facts of each batch and origin a range of ids: ``batch_id``,
+    ``first_trip_id`` and ``row_count``. The range is stored before any fact, so
+    a load that stops between the two gives no id twice."""
+    loaded_at = dt.datetime.now()
+    rows = [(*key, base + 1, counts[key], loaded_at) for key, base in _batch_bases(wh, counts).items()]
+    ranges = wh.spark.createDataFrame(rows, wh.table("fact_batches").schema)
+    wh.append(ranges, "fact_batches")
+    return ranges
+
+
 def _one_key(dim: DataFrame, key: str, names: list[str]) -> DataFrame:
     """One key per member (the least), so a stored dimension that repeats a
     name can never turn one staged row into two facts. Whether the lookup is
@@ -162,58 +166,60 @@ def numbered_facts(alike: DataFrame, sizes: DataFrame, bases: DataFrame) -> Data
     return copies.select((F.col("start") + F.col("before") + F.col("copy")).alias("trip_id"), "batch_id", *FACT_VALUES)
 
 
-def _load_facts(wh: Warehouse, trips: DataFrame, batches: list[int]) -> DataFrame:
-    regions = _one_key(wh.table("dim_region"), "region_id", ["region"])
+def keyed_facts(wh: Warehouse, trips: DataFrame) -> DataFrame:
+    """Each different fact of a batch, with the keys of its dimension members."""
+    regions = _one_key(region_names(wh), "region_id", ["region"])
     datasources = _one_key(wh.table("dim_datasource"), "datasource_id", ["datasource"])
     groups = _one_key(wh.table("dim_trip_group"), "trip_group_id", GROUP_KEY)
-    keyed = trips.join(regions, "region").join(datasources, "datasource").join(groups, GROUP_KEY)
-    alike = distinct_facts(keyed).persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = alike.groupBy("batch_id", "bucket").agg(F.sum("copies").alias("n"))
-    counts = {r["batch_id"]: r["n"] for r in sizes.groupBy("batch_id").agg(F.sum("n").alias("n")).collect()}
-    bases = _batch_bases(wh, counts)
-    spark = wh.spark
-    base_df = spark.createDataFrame(list(bases.items()), "batch_id bigint, base bigint")
-    loaded_at = dt.datetime.now()
-    new_ranges = spark.createDataFrame(
-        [(b, bases[b] + 1, counts[b], loaded_at) for b in sorted(counts)],
-        "batch_id bigint, first_trip_id bigint, row_count bigint, loaded_at timestamp",
-    )
-    # The range is reserved first: a load that stops between the two steps gives no id twice.
-    wh.append(new_ranges, "fact_batches")
+    return distinct_facts(trips.join(regions, "region").join(datasources, "datasource").join(groups, GROUP_KEY))
+
+
+def bucket_sizes(alike: DataFrame) -> DataFrame:
+    return alike.groupBy("batch_id", "bucket").agg(F.sum("copies").alias("n"))
+
+
+def count_weeks(wh: Warehouse, alike: DataFrame) -> None:
+    """Store the trips by region and ISO week of the batches that ``alike`` has facts of."""
+    weeks = with_week(alike).groupBy("batch_id", "region_id", "trip_week", "week_start", "week_end").agg(F.sum("copies").alias("qty_trips"))
+    wh.replace_batches(weeks.coalesce(1), "weekly_counts")
+
+
+def _load_facts(wh: Warehouse, trips: DataFrame, batches: list[int]) -> DataFrame:
+    alike = keyed_facts(wh, trips).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        sizes = bucket_sizes(alike)
+        counts = {(r["batch_id"], LANDED): r["n"] for r in sizes.groupBy("batch_id").agg(F.sum("n").alias("n")).collect()}
+        ranges = reserve_ids(wh, counts)
+        bases = ranges.select("batch_id", (F.col("first_trip_id") - 1).alias("base"))
         # Rebalancing gives each batch few files and splits a large one over several tasks.
-        wh.replace_batches(numbered_facts(alike, sizes, base_df).hint("rebalance", "batch_id"), "fact_trips")
+        wh.replace_batches(numbered_facts(alike, sizes, bases).hint("rebalance", "batch_id"), "fact_trips")
+        count_weeks(wh, alike)
     finally:
         alike.unpersist()
-    named = spark.createDataFrame([(b,) for b in batches], "batch_id bigint")
-    wh.clear_empty_batches("fact_trips", named, new_ranges)
-    return spark.createDataFrame([(b, n) for b, n in counts.items()], "batch_id bigint, n bigint")
-
-
-def _audit_rows(batches: list[int], added: dict[str, DataFrame], facts: DataFrame, started: dt.datetime) -> DataFrame:
-    spark = facts.sparkSession
-    base = spark.createDataFrame([(b,) for b in batches], "batch_id bigint")
-    rows = None
-    for step, df in list(added.items()) + [("facts", facts)]:
-        if step == "facts":
-            per_batch = df.select("batch_id", F.col("n").alias("row_count"))
-        else:
-            per_batch = df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
-        step_rows = base.join(per_batch, "batch_id", "left").select(
-            "batch_id", F.lit(step).alias("step"), F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")
-        )
-        rows = step_rows if rows is None else rows.unionByName(step_rows)
-    return rows.withColumns({"started_at": F.lit(started), "ended_at": F.current_timestamp()})
+    named = wh.spark.createDataFrame([(b,) for b in batches], "batch_id bigint")
+    for table in ("fact_trips", "weekly_counts"):
+        wh.clear_empty_batches(table, named, ranges)
+    return ranges.select("batch_id", F.col("row_count").alias("n"))
+
+
+def _audit_rows(wh: Warehouse, batches: list[int], facts: DataFrame, times: dict[str, tuple]) -> DataFrame:
+    """The new members and facts of each batch. A member counts for the batch that
+    brought it first, also when that batch is loaded again."""
+    base = wh.spark.createDataFrame([(b,) for b in batches], "batch_id bigint")
+    members = first_batches(wh).select(F.concat(F.lit("new_"), "dimension", F.lit("s")).alias("step"), F.col("first_batch_id").alias("batch_id"), F.lit(1).alias("n"))
+    counts = members.unionByName(facts.withColumn("step", F.lit("facts"))).groupBy("batch_id", "step").agg(F.sum("n").alias("row_count"))
+    steps = F.array(*[F.struct(F.lit(step).alias("step"), F.lit(begin).alias("started_at"), F.lit(end).alias("ended_at")) for step, (begin, end) in times.items()])
+    return base.select("batch_id", F.inline(steps)).join(counts, ["batch_id", "step"], "left").fillna(0, ["row_count"])
 
 
 def load(wh: Warehouse, batch_ids: list[int] | None = None, stop_after: str | None = None) -> list[int]:
-    """Load the staged batches (all, or ``batch_ids``) and return their ids.
+    """Load the staged batches (all, or ``batch_ids``) and return their ids. A batch
+    of ``batch_ids`` that has no staged rows loses the facts that it had.
 
     ``stop_after`` names a step after which the load returns early, leaving
     staging as it is, as an interrupted load would."""
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"stop_after must be one of {STEPS}")
-    started = dt.datetime.now()
     staging = wh.table("staging_trips")
     if batch_ids is not None:
         batches = sorted(set(int(b) for b in batch_ids))
@@ -224,30 +230,29 @@ def load(wh: Warehouse, batch_ids: list[int] | None = None, stop_after: str | No
     # Parsed once for the four steps; recomputed from staging if lost.
     trips = staged_trips(staging.where(F.col("batch_id").isin(batches))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _load_steps(wh, trips, batches, stop_after, started)
+        _load_steps(wh, trips, batches, stop_after)
     finally:
         trips.unpersist()
+    return batches
 
 
-def _load_steps(wh: Warehouse, trips: DataFrame, batches: list[int], stop_after: str | None, started) -> list[int]:
-    added: dict[str, DataFrame] = {}
-    added["new_regions"] = load_members(wh, trips, "region")
-    if stop_after == "regions":
-        return batches
-    added["new_datasources"] = load_members(wh, trips, "datasource")
-    if stop_after == "datasources":
-        return batches
-    added["new_trip_groups"] = load_members(wh, trips, "trip_group")
-    if stop_after == "trip_groups":
-        return batches
+def _load_steps(wh: Warehouse, trips: DataFrame, batches: list[int], stop_after: str | None) -> None:
+    times = {}
+    for dimension in DIMENSIONS:
+        started = dt.datetime.now()
+        load_members(wh, trips, dimension)
+        times[f"new_{dimension}s"] = started, dt.datetime.now()
+        if stop_after == f"{dimension}s":
+            return
+    started = dt.datetime.now()
     facts = _load_facts(wh, trips, batches)
+    times["facts"] = started, dt.datetime.now()
     if stop_after == "facts":
-        return batches
-    wh.append(_audit_rows(batches, added, facts, started), "load_audit")
+        return
+    wh.append(_audit_rows(wh, batches, facts, times), "load_audit")
     if stop_after == "audit":
-        return batches
+        return
     wh.clear_batches("staging_trips", batches)
-    return batches
 
 
 def fact_view(wh: Warehouse) -> DataFrame:
@@ -264,3 +269,10 @@ def fact_view(wh: Warehouse) -> DataFrame:
         "trip_id", "region_id", "region", "datasource_id", "datasource", "trip_group_id", *GROUP_KEY,
         "trip_ts", "origin_lon", "origin_lat", "dest_lon", "dest_lat", "batch_id",
     )
+
+
+def weekly_counts(wh: Warehouse) -> DataFrame:
+    """The stored trips of each batch by region name and ISO week. Summed over the
+    batches they answer weekly reports without reading a fact."""
+    named = wh.table("weekly_counts").join(wh.table("dim_region"), "region_id")
+    return named.select("batch_id", "region", "trip_week", "week_start", "week_end", "qty_trips")
