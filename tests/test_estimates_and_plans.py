@@ -12,7 +12,7 @@ from tripstar.operators import aggregates, estimates
 from tripstar.operators.reports import weekly_by_region
 from tripstar.functions.grid import GROUP_KEY
 from tripstar.operators.features import with_trip_group
-from tripstar.plans import trip_queries
+from tripstar.plans import area_queries, trip_queries
 from tripstar.sources.tables import trips as load_trips
 
 
@@ -74,3 +74,11 @@ def test_no_python_in_report_plans(spark, sf_mid):
     for job in (trip_queries.weekly_region_report, trip_queries.weekly_polygon_report, trip_queries.conform_trip_rows):
         plan = _plan(job(spark, sf_mid))
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_each_table_is_scanned_once_a_report(spark, sf_mid):
+    def scans(df):
+        return _plan(df).count("trip_rows.parquet")
+
+    assert scans(trip_queries.latest_datasource_in_top_regions(spark, sf_mid)) == 1
+    assert scans(area_queries.run_report_requests(spark, sf_mid)) == 2  # one for regions, one for areas

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.validation import RAW_FIELDS
 from tripstar.operators.conform import conform_trips
-from tripstar.streaming.landing import landed_rows_stream, run_file_arrival_load
+from tripstar.streaming.landing import landed_files_stream, run_file_arrival_load
 from tripstar.warehouse.ingest import ingest
 from tripstar.warehouse.layout import Warehouse
 from tripstar.warehouse.load import load
@@ -25,7 +25,7 @@ SCHEMA = "file_id bigint, " + ", ".join(f"{name} string" for name in RAW_FIELDS)
 
 @pytest.fixture
 def warehouse(spark, scratch) -> Warehouse:
-    return Warehouse(spark, os.path.join(scratch, f"warehouse-{uuid.uuid4().hex}"))
+    return Warehouse(spark, os.path.join(scratch, f"warehouse-{uuid.uuid4().hex}")).create()
 
 
 def deliver(wh: Warehouse, file_id: int, *rows: tuple) -> None:
@@ -79,18 +79,22 @@ def test_old_spaced_and_unlisted_files_are_all_loaded(spark, scratch, warehouse)
 
     def run() -> None:
         files = spark.createDataFrame(list(names.items()), "file_id bigint, file_name string")
-        run_file_arrival_load(landed_rows_stream(spark, root, files), warehouse, os.path.join(root, "_checkpoint"))
+        run_file_arrival_load(landed_files_stream(spark, root), files, warehouse, os.path.join(root, "_checkpoint"))
 
     land(1, "a.csv")
     run()
     land(2, "old.csv", age_days=30)
     land(3, "b c+d.csv")
     run()
-    land(4, "unlisted.csv")
+    land(4, "sender's list.csv", age_days=1)
+    land(5, "e.csv")
     unlisted = names.pop(4)
-    with pytest.raises(Exception, match="no delivery is listed"):
+    for _ in range(2):  # it waits, and holds up no other file
         run()
+        assert sorted(row.batch_id for row in warehouse.table("fact_trips").collect()) == [1, 2, 3, 5]
+        assert [tuple(row) for row in warehouse.table("held_rows").collect()] == [(*GOOD, unlisted)]
     names[4] = unlisted
     run()
+    assert warehouse.table("held_rows").isEmpty()
     loaded = warehouse.table("fact_trips").groupBy("batch_id").agg(F.count("*").alias("n")).collect()
-    assert sorted((row.batch_id, row.n) for row in loaded) == [(1, 1), (2, 1), (3, 1), (4, 1)]
+    assert sorted((row.batch_id, row.n) for row in loaded) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 1)]

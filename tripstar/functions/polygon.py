@@ -191,6 +191,28 @@ def strictly_inside_edges(px: Column, py: Column, edges: Column) -> Column:
     return ((count % 2) == 1) & ~F.exists(edges, hits)
 
 
+def cell_is_inside(cell_x: Column, cell_y: Column, edges: Column, cells_per_degree: int = AREA_CELLS_PER_DEGREE) -> Column:
+    """Whether all of a grid cell lies inside a stored polygon (true) or outside
+    (false), or an edge may touch the cell (null).
+
+    An edge misses the cell if their envelopes are apart, or all four corners lie
+    on one side of its line by more than ``FAST_SIGN_MARGIN``. A cell that every
+    edge misses lies on one side of the outline, so one corner decides."""
+    width = F.lit(Decimal(1) / cells_per_degree).cast("decimal(18,15)")
+    left, low = ((c * width).cast("decimal(18,15)") for c in (cell_x, cell_y))
+    right, high = (left + width).cast("decimal(18,15)"), (low + width).cast("decimal(18,15)")
+
+    def may_touch(e):
+        sides = [
+            e["dxd"] * (y.cast("double") - e["ayd"]) - e["dyd"] * (x.cast("double") - e["axd"])
+            for x in (left, right) for y in (low, high)
+        ]
+        apart = (e["maxx"] < left) | (e["minx"] > right) | (e["maxy"] < low) | (e["miny"] > high)
+        return ~(apart | (F.least(*sides) > FAST_SIGN_MARGIN) | (F.greatest(*sides) < -FAST_SIGN_MARGIN))
+
+    return F.when(~F.exists(edges, may_touch), strictly_inside_edges(left, low, edges))
+
+
 def cell_index(coord: Column, cells_per_degree: int = AREA_CELLS_PER_DEGREE) -> Column:
     """Integer index of the grid cell holding a decimal coordinate (floor)."""
     return F.floor(coord * F.lit(Decimal(cells_per_degree))).cast("long")

@@ -1,12 +1,12 @@
 """Saved report areas and saved report requests.
 
 Areas are polygons stored one per row. Trips are matched to areas without a
-cross join: every usable area is expanded into the grid cells (0.1 degree)
-its envelope covers, each trip gets the cell of its origin, and the two meet
-in an equi-join on the cell. Only those candidate pairs run the exact
-even-odd test. Both area tables are broadcast when their row counts are under
-checked limits; above them the joins shuffle on the cell key and adaptive
-execution splits hot cells.
+cross join: every usable area is expanded into the grid cells (0.1 degree) that
+hold a part of it, each trip gets the cell of its origin, and the two meet in an
+equi-join on the cell. Trips in a cell that lies wholly inside the area are in;
+only those in a cell at its border run the exact even-odd test. Spark's planner
+broadcasts the area tables by their size; otherwise the joins shuffle on the cell
+and adaptive execution splits hot cells.
 """
 
 from __future__ import annotations
@@ -18,14 +18,13 @@ from tripstar.functions.names import ALL_REGIONS, split_region_text
 from tripstar.functions.polygon import (
     AREA_CELLS_PER_DEGREE,
     cell_index,
+    cell_is_inside,
     edges_column,
     strictly_inside_edges,
     usable_vertices,
 )
 from tripstar.operators.aggregates import n_rows
 from tripstar.operators.reports import WEEK, weekly_counts
-from tripstar.sources.sizing import spread_if_coarse
-
 
 DEC = "decimal(18,15)"
 
@@ -57,13 +56,16 @@ def prepared_areas(areas: DataFrame) -> DataFrame:
 
 
 def area_cells(prepared: DataFrame, cells_per_degree: int = AREA_CELLS_PER_DEGREE) -> DataFrame:
-    """One row per usable area and grid cell its envelope touches."""
+    """One row per usable area and grid cell that holds a part of it, with
+    ``is_inner``: the whole cell lies inside."""
     xs = F.sequence(cell_index(F.col("min_lon"), cells_per_degree), cell_index(F.col("max_lon"), cells_per_degree))
     ys = F.sequence(cell_index(F.col("min_lat"), cells_per_degree), cell_index(F.col("max_lat"), cells_per_degree))
-    return (
-        prepared.select("polygon_id", F.explode(xs).alias("cell_x"), ys.alias("ys"))
-        .select("polygon_id", "cell_x", F.explode("ys").alias("cell_y"))
+    cells = prepared.select("polygon_id", "edges", F.explode(xs).alias("cell_x"), ys.alias("ys")).select(
+        "polygon_id", "edges", "cell_x", F.explode("ys").alias("cell_y")
     )
+    inside = cell_is_inside(F.col("cell_x"), F.col("cell_y"), F.col("edges"), cells_per_degree)
+    placed = cells.select("polygon_id", "cell_x", "cell_y", inside.alias("inside"))
+    return placed.where("inside IS NOT FALSE").select("polygon_id", "cell_x", "cell_y", F.expr("inside IS NOT NULL").alias("is_inner"))
 
 
 def trips_in_areas(trips: DataFrame, areas: DataFrame, cells_per_degree: int = AREA_CELLS_PER_DEGREE) -> DataFrame:
@@ -72,21 +74,20 @@ def trips_in_areas(trips: DataFrame, areas: DataFrame, cells_per_degree: int = A
     appear for several areas."""
     prepared = prepared_areas(areas)
     cells = area_cells(prepared, cells_per_degree)
-    shapes = prepared
-    located = spread_if_coarse(trips, "trip_ts", "origin_lon", "origin_lat").withColumns(
+    located = trips.withColumns(
         {
             "cell_x": cell_index(F.col("origin_lon"), cells_per_degree),
             "cell_y": cell_index(F.col("origin_lat"), cells_per_degree),
         }
     )
     px, py = F.col("origin_lon"), F.col("origin_lat")
-    candidates = located.join(cells, ["cell_x", "cell_y"]).join(shapes, "polygon_id")
+    candidates = located.join(cells, ["cell_x", "cell_y"]).join(prepared, "polygon_id")
     inside = (
         px.between(F.col("min_lon"), F.col("max_lon"))
         & py.between(F.col("min_lat"), F.col("max_lat"))
         & strictly_inside_edges(px, py, F.col("edges"))
     )
-    return candidates.where(inside).drop("cell_x", "cell_y", "edges", "min_lon", "max_lon", "min_lat", "max_lat")
+    return candidates.where(F.col("is_inner") | inside).drop("cell_x", "cell_y", "is_inner", "edges", "min_lon", "max_lon", "min_lat", "max_lat")
 
 
 def weekly_trips_per_area(trips: DataFrame, areas: DataFrame) -> DataFrame:
@@ -136,9 +137,11 @@ def run_report_requests(trips: DataFrame, areas: DataFrame, requests: DataFrame)
     are keyed both by region and by an all-regions selector, so a request
     meets its rows in one equi-join."""
     weekly = weekly_counts(trips, ["region"])
-    keyed = weekly.select(F.lit(False).alias("sel_all"), F.col("region").alias("sel_name"), "*").unionByName(
-        weekly.select(F.lit(True).alias("sel_all"), F.lit("").alias("sel_name"), "*")
+    selected_by = F.array(
+        F.struct(F.lit(False).alias("sel_all"), F.col("region").alias("sel_name")),
+        F.struct(F.lit(True).alias("sel_all"), F.lit("").alias("sel_name")),
     )
+    keyed = weekly.select("*", F.inline(selected_by))
     items = report_request_regions(requests)
     selects_all = items.where("selects_all").select("request_id").distinct()
     selectors = (
@@ -153,7 +156,8 @@ def run_report_requests(trips: DataFrame, areas: DataFrame, requests: DataFrame)
     polygon_requests = requests.where(F.col("regions").isNull() & F.col("polygon_id").isNotNull()).select(
         "request_id", "polygon_id"
     )
-    polygon_rows = polygon_requests.join(weekly_trips_per_area(trips, areas), "polygon_id").select(
+    requested = areas.join(polygon_requests, "polygon_id", "left_semi")
+    polygon_rows = polygon_requests.join(weekly_trips_per_area(trips, requested), "polygon_id").select(
         "request_id",
         F.lit("polygon").alias("report_kind"),
         F.lit(None).cast("string").alias("region"),

@@ -8,15 +8,10 @@ SQL warehouse directory chosen, as in local runs.
 
 from __future__ import annotations
 
-import math
 import uuid
 
 from pyspark.sql import SparkSession
 
-# Bytes of shuffle data one reduce task should handle; small enough to sort
-# and aggregate without spilling on a typical 4-8 GiB executor core share.
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
@@ -34,30 +29,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_scratch_dir(spark: SparkSession, prefix: str) -> str:
     """A fresh, not yet existing folder path under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-
-
-def size_for_input(spark: SparkSession, input_bytes: int, target_partition_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Size shuffles and scans for an input of ``input_bytes`` (compressed
-    Parquet) and return the initial shuffle partition count.
-
-    Adaptive execution starts from enough partitions for the expanded data
-    (decompressed rows are a few times larger than Parquet) and coalesces
-    them towards ``target_partition_bytes``; skewed join partitions above
-    that size are split; scans are cut at the same size. Nothing is set
-    below the cluster's core count."""
-    cores = spark.sparkContext.defaultParallelism
-    expanded = input_bytes * 4
-    partitions = max(cores, math.ceil(expanded / target_partition_bytes))
-    conf = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
-    }
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    return partitions

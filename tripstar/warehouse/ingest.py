@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tripstar.functions.validation import RAW_FIELDS, reject_reason
 from tripstar.operators.conform import raw_trip_rows, rejected_rows, typed_columns, valid_row
 from tripstar.session import checkpoint_root
-from tripstar.sources.sizing import spread_if_coarse
 from tripstar.warehouse.layout import Warehouse
 
 STAGING_COLUMNS = ["region", "origin_coord", "destination_coord", "trip_ts", "datasource", "batch_id"]
@@ -49,7 +48,6 @@ def ingest(wh: Warehouse, raw: DataFrame, batch_ids: DataFrame) -> DataFrame:
     ingest, also those without rows. Returns the audit rows it appended."""
     started = dt.datetime.now()
     raw = raw_trip_rows(raw).withColumnRenamed("file_id", "batch_id")
-    raw = spread_if_coarse(raw, "batch_id", "datetime", "origin_coord")
     # Validate once; both writes read the persisted rows (recomputed from the
     # source if an executor holding them is lost).
     classified = raw.withColumn("is_valid", valid_row()).persist(StorageLevel.MEMORY_AND_DISK)

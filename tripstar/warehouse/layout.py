@@ -25,6 +25,11 @@ TABLES: dict[str, tuple[str, str | None]] = {
         "reject_reason string, batch_id bigint",
         "batch_id",
     ),
+    # Rows of landed files that no delivery lists yet.
+    "held_rows": (
+        "region string, origin_coord string, destination_coord string, datetime string, datasource string, file_name string",
+        "file_name",
+    ),
     "dim_region": ("region_id bigint, region string", None),
     "dim_datasource": ("datasource_id bigint, datasource string", None),
     "dim_trip_group": (
@@ -138,13 +143,20 @@ class Warehouse:
         stale = self.table(name).select("batch_id").distinct().join(named, "batch_id", "left_semi").join(filled, "batch_id", "left_anti")
         self.clear_batches(name, [row["batch_id"] for row in stale.collect()])
 
-    def clear_batches(self, name: str, batch_ids: list[int]) -> None:
-        """Empty the given batches. No other batch is touched, also not one that is
-        written meanwhile."""
-        columns = [f for f in self.table(name).schema if f.name != "batch_id"]
+    def clear_batches(self, name: str, batches: list) -> None:
+        """Empty the given partitions (batch ids, or file names of ``held_rows``). No
+        other one is touched, also not one that is written meanwhile."""
+        partition = TABLES[name][1]
+        columns = [f for f in self.table(name).schema if f.name != partition]
         nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in columns)
-        for batch_id in batch_ids:
-            self.spark.sql(f"INSERT OVERWRITE {self.name(name)} PARTITION (batch_id = {int(batch_id)}) SELECT {nothing} WHERE false")
+        for batch in batches:
+            self.spark.sql(f"INSERT OVERWRITE {self.name(name)} PARTITION ({partition} = {_sql_literal(batch)}) SELECT {nothing} WHERE false")
+
+
+def _sql_literal(value: int | str) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(int(value))
 
 
 def seed_dimensions(wh: Warehouse, regions: DataFrame, datasources: DataFrame, groups: DataFrame) -> None:
