@@ -106,21 +106,30 @@ def fit_rows(rows: np.ndarray, labels: np.ndarray) -> LanguageModel:
 
 def fit(labelled: DataFrame) -> LanguageModel:
     """Fit a model to at most TEXTS_PER_LANGUAGE texts of each ``lang``, chosen by
-    a hash of ``doc_id``. Rows without a language or without letters do not count."""
+    a hash of ``doc_id``. Rows without a language or without letters do not count,
+    and of rows that share id and language only the least text does. Without any
+    such row the model knows no language."""
     ship_package(labelled.sparkSession)
     named = labelled.where("lang is not null").select("doc_id", "lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = named.select("doc_id", "lang", F.row_number().over(order).alias("place")).where(F.col("place") <= TEXTS_PER_LANGUAGE)
+    # From 0 to 1. A bound on it leaves a few times the texts wanted, however many a language has.
+    ticket = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+    totals = named.groupBy("lang").count()  # one row for each language, as in the model
+    few = named.select("doc_id", "lang", ticket.alias("ticket")).join(F.broadcast(totals), "lang")
+    few = few.where(F.col("ticket") * F.col("count") < 4 * TEXTS_PER_LANGUAGE).select("lang", "ticket", "doc_id").distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("ticket", "doc_id"))
+    chosen = few.withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.packbits(features(batch.column("text").to_pylist()), axis=1)
-            yield pa.RecordBatch.from_pydict({"lang": batch.column("lang"), "bits": pa.array(map(bytes, rows), pa.binary())})
+            bits = pa.array(map(bytes, rows), pa.binary())
+            yield pa.RecordBatch.from_pydict({"lang": batch.column("lang"), "place": batch.column("place"), "bits": bits})
 
     # The chosen ids are at most TEXTS_PER_LANGUAGE for each language; so are the rows that come back, of 2 KB each.
-    texts = named.join(F.broadcast(chosen.select("doc_id", "lang")), ["doc_id", "lang"])
-    found = texts.select("lang", "text").mapInArrow(describe, "lang string, bits binary").toPandas()
-    found = found.sort_values(["lang", "bits"])
+    texts = named.join(F.broadcast(chosen.drop("ticket")), ["doc_id", "lang"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
+    found = texts.mapInArrow(describe, "lang string, place int, bits binary").toPandas()
+    # In the order of the hash, so that the landmarks are texts of every length.
+    found = found.sort_values(["lang", "place"])
     packed = np.frombuffer(b"".join(found["bits"]), np.uint8).reshape(len(found), FEATURES // 8)
     rows = np.unpackbits(packed, axis=1)
     known = rows.any(axis=1)
