@@ -59,6 +59,28 @@ def test_clearing_keeps_other_batches_in_any_overwrite_mode(spark, warehouse):
     assert [row.batch_id for row in warehouse.table("staging_trips").collect()] == [2]
 
 
+def test_clearing_a_batch_does_not_list_the_others(spark, warehouse):
+    raw = spark.createDataFrame([(i, *GOOD) for i in range(8)], SCHEMA)
+    ingest(warehouse, raw, raw.select("file_id"))
+    staged = warehouse.table("staging_trips").persist()
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "0")  # each listing of folders is a job
+
+    def jobs_to_clear(batches: list[int]) -> int:
+        last = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        warehouse.clear_batches("staging_trips", batches)
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - last
+
+    try:
+        assert staged.count() == 8
+        assert jobs_to_clear([2, 3, 4, 5, 6, 7]) - jobs_to_clear([0, 1]) == 4
+    finally:
+        spark.conf.set(threshold, before)
+        staged.unpersist()
+    assert warehouse.table("staging_trips").isEmpty()
+
+
 def test_range_is_checked_before_rounding(spark):
     row = (1, "Alpha", "POINT (-180.0000000000000001 2.5)", *GOOD[2:])
     assert conform_trips(spark.createDataFrame([row], SCHEMA)).count() == 0
