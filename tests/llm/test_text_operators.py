@@ -49,6 +49,12 @@ def test_lexicon_encodes_and_decodes_like_the_library(docs, texts):
         assert row.ids == ids and row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_lexicon_words_are_counted_in_all_texts(spark):
+    # Made-up texts of 80 MB in all, each with a word of its own.
+    docs = spark.range(80).selectExpr("id AS doc_id", "repeat(concat('word', id, ' '), 200) || repeat('often ', 170000) AS text")
+    assert sorted(word_lexicon.frequent_words(docs, limit=1_000_000)) == sorted(["often", *(f"word{i}" for i in range(80))])
+
+
 def test_automaton_holds_exactly_its_words():
     words = {"walk": b"\1\0\0\0", "walking": b"\2\0\0\0\3\0\0\0", "talking": b"\4\0\0\0", "é": b"", "w": b"\5\0\0\0"}
     lexicon = word_lexicon.Lexicon.compile(words)

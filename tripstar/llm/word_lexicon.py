@@ -1,7 +1,7 @@
 """Encode and decode texts with a lexicon compiled into an automaton.
 
-The words that occur most often in a sample of the documents are compiled, with
-their token ids, into a minimal acyclic transducer: words share their beginnings and their
+The words that occur most often in the documents are compiled, with their token
+ids, into a minimal acyclic transducer: words share their beginnings and their
 endings, and the numbers on a word's transitions add up to its place in a list
 of ids. The automaton is one array in one file that all Python workers of a
 machine map into memory. Words that it lacks are merged exactly.
@@ -26,8 +26,6 @@ from tripstar.llm.common import ship_package, slices
 from tripstar.llm.word_tokenizer import WordTokenizer, token_names, word_tokenizer
 
 LEXICON_WORDS = 200_000
-# The lexicon is chosen from about so many bytes of text. It only saves merging, so it changes no ids.
-SAMPLE_BYTES = 64_000_000
 ROWS_AT_ONCE = 500
 # Longer words are left out of the lexicon and merged instead.
 LONGEST_WORD = 40
@@ -39,15 +37,13 @@ FINAL = 1
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
     """Words frequent enough that no more than ``limit`` words can be so, counted
-    in a random sample of about ``SAMPLE_BYTES`` if the texts are longer.
+    in all texts.
 
     A word and the space after it take two bytes or more. So if a word must
     occur once in every 2 * ``limit`` bytes, the texts have room for ``limit``
     such words. Words that occur once are left out.
     """
     size = docs.agg(F.sum(F.octet_length("text") + F.lit(1))).first()[0] or 0
-    if size > SAMPLE_BYTES:
-        docs, size = docs.sample(SAMPLE_BYTES / size, seed=1), SAMPLE_BYTES
     found = docs.select(F.explode(F.split("text", r"\s+")).alias("word")).where(F.length("word").between(1, LONGEST_WORD))
     return [row.word for row in found.groupBy("word").count().where(F.col("count") >= max(2, size / (2 * limit))).select("word").collect()]
 
