@@ -134,3 +134,15 @@ def test_old_spaced_and_unlisted_files_are_all_loaded(spark, scratch, warehouse)
     assert warehouse.table("held_rows").isEmpty()
     loaded = warehouse.table("fact_trips").groupBy("batch_id").agg(F.count("*").alias("n")).collect()
     assert sorted((row.batch_id, row.n) for row in loaded) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 1)]
+
+
+def test_small_batches_share_files(spark, warehouse):
+    raw = spark.createDataFrame([(i, *row) for i in range(40) for row in (GOOD, BAD)], SCHEMA).coalesce(1)
+    ingest(warehouse, raw, raw.select("file_id"))
+    for table in ("staging_trips", "rejected_trips"):
+        assert len(warehouse.table(table).inputFiles()) < 10
+    last = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    warehouse.clear_batches("staging_trips", list(range(39)))
+    assert max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - last < 20
+    assert [row.batch_id for row in warehouse.table("staging_trips").collect()] == [39]
+    assert warehouse.table("rejected_trips").count() == 40
