@@ -146,3 +146,18 @@ def test_small_batches_share_files(spark, warehouse):
     assert max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - last < 20
     assert [row.batch_id for row in warehouse.table("staging_trips").collect()] == [39]
     assert warehouse.table("rejected_trips").count() == 40
+
+
+def test_loaded_batches_share_files_and_are_replaced_alone(spark, warehouse):
+    raw = spark.createDataFrame([(i, *GOOD) for i in range(200)], SCHEMA).coalesce(1)
+    ingest(warehouse, raw, raw.select("file_id"))
+    load(warehouse)
+    files = set(warehouse.table("fact_trips").inputFiles())
+    assert len(files) < 50 and len(warehouse.table("weekly_counts").inputFiles()) < 10
+    deliver(warehouse, 7, GOOD, GOOD)
+    deliver(warehouse, 8, BAD)
+    load(warehouse, [7, 8])
+    assert len(files - set(warehouse.table("fact_trips").inputFiles())) <= 2
+    for table, n in (("fact_trips", F.count("*")), ("weekly_counts", F.sum("qty_trips"))):
+        loaded = {row.batch_id: row.n for row in warehouse.table(table).groupBy("batch_id").agg(n.alias("n")).collect()}
+        assert loaded == {i: 1 for i in range(200) if i != 8} | {7: 2}
