@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripstar.functions.validation import RAW_FIELDS
 from tripstar.operators.conform import conform_trips
-from tripstar.streaming.landing import landed_files_stream, landed_rows_stream, run_file_arrival_load
+from tripstar.streaming.landing import landed_files_stream, landed_rows_stream, quarantine_rows, run_file_arrival_load, run_per_file
 from tripstar.warehouse.ingest import ingest
 from tripstar.warehouse.layout import Warehouse
 from tripstar.warehouse.load import load
@@ -161,3 +161,18 @@ def test_loaded_batches_share_files_and_are_replaced_alone(spark, warehouse):
     for table, n in (("fact_trips", F.count("*")), ("weekly_counts", F.sum("qty_trips"))):
         loaded = {row.batch_id: row.n for row in warehouse.table(table).groupBy("batch_id").agg(n.alias("n")).collect()}
         assert loaded == {i: 1 for i in range(200) if i != 8} | {7: 2}
+
+
+def test_rejected_rows_of_small_files_share_files(spark, scratch):
+    root = os.path.join(scratch, f"landing-{uuid.uuid4().hex}")
+    folder, result = os.path.join(root, "landing/2024/03/05"), os.path.join(root, "_result")
+    os.makedirs(folder)
+    files = spark.createDataFrame([(i, f"landing/2024/03/05/{i}.csv") for i in range(30)], "file_id bigint, file_name string")
+    for landed in (range(20), range(20, 30)):
+        for i in landed:
+            with open(os.path.join(folder, f"{i}.csv"), "w", encoding="utf-8") as file:
+                file.write(",".join(RAW_FIELDS) + "\n" + ",".join(GOOD) + "\n" + ",".join(BAD) + "\n")
+        run_per_file(landed_rows_stream(spark, root, files), quarantine_rows, result, os.path.join(root, "_checkpoint"))
+    stored = spark.read.parquet(result)
+    assert sorted(row.batch_id for row in stored.collect()) == list(range(30))
+    assert len(stored.inputFiles()) < 30
