@@ -136,6 +136,23 @@ def test_old_spaced_and_unlisted_files_are_all_loaded(spark, scratch, warehouse)
     assert sorted((row.batch_id, row.n) for row in loaded) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 1)]
 
 
+def test_files_are_loaded_together_with_ids_by_arrival(spark, scratch, warehouse):
+    root = os.path.join(scratch, f"landing-{uuid.uuid4().hex}")
+    os.makedirs(os.path.join(root, "landing/2024/03/05"))
+    names = {3: "Zeta", 1: "Gamma", 2: "Beta"}  # in order of arrival
+    for age, (file_id, region) in enumerate(names.items()):
+        path = os.path.join(root, f"landing/2024/03/05/{file_id}.csv")
+        with open(path, "w", encoding="utf-8") as file:
+            file.write(",".join(RAW_FIELDS) + "\n" + ",".join((region, *GOOD[1:])) + "\n")
+        os.utime(path, (1_710_000_000 + age, 1_710_000_000 + age))
+    files = spark.createDataFrame([(i, f"landing/2024/03/05/{i}.csv") for i in names], "file_id bigint, file_name string")
+    run_file_arrival_load(landed_files_stream(spark, root), files, warehouse, os.path.join(root, "_checkpoint"))
+    assert [row.region for row in warehouse.table("dim_region").orderBy("region_id").collect()] == list(names.values())
+    audit = warehouse.audit().where("step = 'facts'").collect()
+    assert {row.batch_id: row.row_count for row in audit} == {1: 1, 2: 1, 3: 1}
+    assert len({row.started_at for row in audit}) == 1
+
+
 def test_small_batches_share_files(spark, warehouse):
     raw = spark.createDataFrame([(i, *row) for i in range(40) for row in (GOOD, BAD)], SCHEMA).coalesce(1)
     ingest(warehouse, raw, raw.select("file_id"))
