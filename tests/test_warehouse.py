@@ -10,6 +10,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from tripstar.operators.dimensions import keyed_rows
 from tripstar.warehouse.ingest import ingest, valid_rows
 from tripstar.warehouse.layout import Warehouse, seed_dimensions
 from tripstar.warehouse.load import STEPS, fact_view, load, load_members, staged_trips
@@ -185,3 +186,22 @@ def test_members_load_once_without_staging(spark, wh, dimension):
     assert load_members(wh, trips, dimension).count() == 0
     assert sorted(wh.table(f"dim_{dimension}").collect()) == before
     assert wh.table("staging_trips").isEmpty()
+
+
+def test_rows_of_one_partition_are_staged_by_several_tasks(spark, wh):
+    numbered = F.concat(F.lit("region "), F.col("id").cast("string")).alias("region")
+    values = [F.lit(value).alias(name) for name, value in zip(["origin_coord", "destination_coord", "datetime", "datasource"], BATCH_3[0][2:])]
+    ingest(wh, spark.range(0, 60_000, 1, 1).select(F.lit(1).alias("file_id"), numbered, *values), spark.createDataFrame([(1,)], "file_id bigint"))
+    assert wh.table("staging_trips").count() == 60_000
+    assert len(wh.table("staging_trips").inputFiles()) > 1
+
+
+def test_few_and_many_new_members_get_the_same_keys(spark, monkeypatch):
+    new = spark.range(0, 1000, 1, 4).select(F.sha2(F.col("id").cast("string"), 256).alias("region"))
+    few, n_few = keyed_rows(new, "region_id", ["region"], 7)
+    assert "LocalTableScan" in few._jdf.queryExecution().toString()  # numbered without a further job
+    monkeypatch.setattr("tripstar.operators.dimensions.FEW_ROWS", 10)
+    many, n_many = keyed_rows(new, "region_id", ["region"], 7)
+    assert n_few == n_many == 1000
+    assert sorted(few.collect()) == sorted(many.collect())
+    assert few.agg(F.min("region_id"), F.max("region_id")).first() == (8, 1007)
